@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -92,4 +92,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-__all__ = ["build_session", "work_root", "fresh_dir", "exists", "write_text", "read_text", "local_path"]
+__all__ = ["build_session", "work_root", "fresh_dir", "exists", "write_text", "read_text", "local_path", "materialize"]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one decision feeds several outputs, so it is computed once and survives the
+    loss of executors (unlike a local checkpoint).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
