@@ -40,3 +40,27 @@ def dense_ids(df: DataFrame, order_cols: list[Column], bucket: Column, base: Col
     """Ids ``base + k`` for the k-th row in ``order_cols`` order; ``base`` is a scalar column."""
     numbered = bucketed_row_number(df, [], order_cols, bucket, out_col="_k")
     return numbered.withColumn(out_col, base + F.col("_k")).drop("_k")
+
+
+def running_max_before(
+    df: DataFrame, order_col: str, value: Column, bucket_width: int = 1 << 16, initial: Column | None = None
+) -> DataFrame:
+    """Add ``_prior``: the largest ``value`` among rows with a smaller ``order_col`` (and ``initial``).
+
+    Computed per ``order_col`` bucket with a small prefix maximum over earlier buckets, so no
+    single task has to scan the whole log in order. ``_prior`` is null when nothing precedes.
+    """
+    staged = df.withColumn("_v", value).withColumn("_b", F.floor(F.col(order_col) / bucket_width))
+    bucket_max = staged.groupBy("_b").agg(F.max("_v").alias("_bmax"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = bucket_max.select("_b", F.max("_bmax").over(earlier).alias("_start"))
+    inner = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("_prev"), F.col("_start"))
+    if initial is not None:
+        prior = F.greatest(prior, initial)
+    return (
+        staged.withColumn("_prev", F.max("_v").over(inner))
+        .join(starts, "_b", "inner")
+        .withColumn("_prior", prior)
+        .drop("_b", "_prev", "_start")
+    )

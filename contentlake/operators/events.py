@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentlake.functions.ranking import bucketed_row_number
+from contentlake.functions.ranking import bucketed_row_number, running_max_before
 from contentlake.functions.time import utc_day
 from contentlake.operators.views import published_ids
 from contentlake.sources.tables import Catalog
@@ -133,20 +133,12 @@ def late_view_report(view_events: DataFrame, bucket_width: int = 65536) -> DataF
     """How late views arrive relative to the log's progress, per UTC day of event time.
 
     A view's delay is the largest ``ts`` among views with smaller ``event_id`` minus its own
-    ``ts`` (0 if negative or none). The running maximum is computed per ``event_id`` bucket, with
-    each bucket's starting value taken from a small prefix maximum over earlier buckets.
+    ``ts`` (0 if negative or none); see :func:`running_max_before`.
     """
-    views = distinct_views(view_events).select("event_id", "ts").withColumn(
-        "_b", F.floor(F.col("event_id") / bucket_width)
-    ).withColumn("_t", F.unix_micros("ts"))
-    bucket_max = views.groupBy("_b").agg(F.max("_t").alias("_bmax"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = bucket_max.select("_b", F.max("_bmax").over(earlier).alias("_start"))
-    inner = Window.partitionBy("_b").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = views.withColumn("_prev", F.max("_t").over(inner)).join(starts, "_b", "inner")
-    prior = F.greatest(F.col("_prev"), F.col("_start"))
-    delay = F.greatest(F.coalesce(prior - F.col("_t"), F.lit(0)), F.lit(0))
-    per_view = running.select(utc_day(F.col("ts")).alias("day"), delay.alias("_delay"))
+    views = distinct_views(view_events).select("event_id", "ts")
+    marked = running_max_before(views, "event_id", F.unix_micros("ts"), bucket_width)
+    delay = F.greatest(F.coalesce(F.col("_prior") - F.col("_v"), F.lit(0)), F.lit(0))
+    per_view = marked.select(utc_day(F.col("ts")).alias("day"), delay.alias("_delay"))
     hour = 3600 * 1_000_000
     return per_view.groupBy("day").agg(
         F.count(F.lit(1)).alias("views"),
