@@ -32,8 +32,9 @@ CATALOG_OPS: dict[tuple[str, str], tuple[str, ...]] = {
 }
 
 
-def article_reason(op: Column = F.col("op")) -> Column:
+def article_reason() -> Column:
     """Why an article request is rejected (null when accepted): bad_op, missing_field, bad_type."""
+    op = F.col("op")
     missing = F.lit(False)
     for c in ARTICLE_FIELDS:
         missing = missing | F.col(c).isNull()
