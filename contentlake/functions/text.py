@@ -59,9 +59,11 @@ def join_tags(names: Column) -> Column:
     return F.coalesce(F.array_join(names, ","), F.lit(""))
 
 
-# White space trimmed from cookie names and values: ASCII spaces and controls plus the
-# Unicode space separators.
-_WS = "[\\s\\p{Z}\\x{FEFF}]"
+# White space trimmed from cookie names and values: the Unicode White_Space characters
+# (tab, line feed, vertical tab, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+_WS = "[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
 
 def _trim_ws(col: Column) -> Column:

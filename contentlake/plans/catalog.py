@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.operators import fields, listings, lookups, views
+from contentlake.session import fresh_dir
 from contentlake.sources.tables import Catalog, read_table
 
 
@@ -88,7 +89,11 @@ def topics_by_tag(spark: SparkSession, tables_dir: str, name: str = "async", pag
 
 
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.page_manifest(_cat(spark, tables_dir))
+    """Build the manifest, store it partitioned by kind, and return the stored rows."""
+    folder = fresh_dir(spark, "page_manifest")
+    listings.write_page_manifest(listings.page_manifest(_cat(spark, tables_dir)), folder)
+    stored = spark.read.parquet(folder)
+    return stored.select("kind", "group_name", "id", "page", "pos", "total_records", "total_pages")
 
 
 def filtered_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from contentlake.functions.text import tag_pieces
 from contentlake.operators import articles, catalog_log, changes, constraints
 from contentlake.operators.batches import distinct_requests, next_ids
 from contentlake.operators.content import render_corpus
-from contentlake.session import fresh_dir
+from contentlake.session import fresh_dir, work_root
 from contentlake.sources import ingest, snapshot
-from contentlake.sources.tables import Catalog, read_table, table_path
+from contentlake.sources.tables import Catalog, read_table, switch_readers, table_path
 
 
 def _inputs(spark: SparkSession, tables_dir: str, log: str) -> tuple[Catalog, DataFrame]:
@@ -29,8 +29,13 @@ def _write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame])
 
 
 def _finish(spark: SparkSession, label: str, change: changes.Change) -> DataFrame:
-    """Materialize outcomes once, write the tables, and return the stored outcomes."""
+    """Write outcomes and changed tables to a fresh folder, then switch readers to it.
+
+    Readers of the ``<work>/catalog-store`` follow its ``CURRENT`` pointer, which moves only
+    after every table of the change has been written.
+    """
     folder = _write_tables(spark, label, {**change.tables, "outcomes": change.outcomes})
+    switch_readers(spark, f"{work_root(spark)}/catalog-store", folder)
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contentlake.operators import approx, events, redemption, sessions
-from contentlake.sources.tables import Catalog, read_table
+from contentlake.session import fresh_dir, materialize
+from contentlake.sources.tables import Catalog, read_table, table_path
 
 
 def _cat_views(spark: SparkSession, tables_dir: str):
@@ -13,7 +14,12 @@ def _cat_views(spark: SparkSession, tables_dir: str):
 
 
 def hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.hit_counts(*_cat_views(spark, tables_dir))
+    """Recount hits, write the article table with the new counters, and return the counts."""
+    cat, views = _cat_views(spark, tables_dir)
+    counts = materialize(events.hit_counts(cat, views))
+    folder = fresh_dir(spark, "hit_counts")
+    events.topics_with_new_hits(cat, counts).write.mode("errorifexists").parquet(table_path(folder, "topic"))
+    return counts
 
 
 def hit_display(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +55,11 @@ def view_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redeem_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return redemption.redeem_blocks(read_table(spark, tables_dir, "redeem_requests"), read_table(spark, tables_dir, "hidden_blocks"))
+    """Hand out blocks; requests that received nothing are written apart as errors."""
+    requests = read_table(spark, tables_dir, "redeem_requests")
+    handed = materialize(redemption.redeem_blocks(requests, read_table(spark, tables_dir, "hidden_blocks")))
+    redemption.redeem_errors(requests, handed).write.mode("errorifexists").parquet(fresh_dir(spark, "redeem_errors"))
+    return handed
 
 
 def redemption_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

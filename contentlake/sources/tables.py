@@ -44,3 +44,21 @@ class Catalog:
         """Write every table as ``<folder>/<name>.parquet``; the folder must be new."""
         for name, df in self.tables().items():
             df.write.mode("errorifexists").parquet(table_path(folder, name))
+
+
+CURRENT = "CURRENT"
+
+
+def switch_readers(spark: SparkSession, store: str, folder: str) -> None:
+    """Point readers of the catalog store ``store`` at ``folder`` (written completely before)."""
+    from contentlake.session import write_text
+
+    write_text(spark, f"{store.rstrip('/')}/{CURRENT}", folder)
+
+
+def current_folder(spark: SparkSession, store: str) -> str | None:
+    """The folder readers of ``store`` currently use (``None`` before the first switch)."""
+    from contentlake.session import read_text
+
+    text = read_text(spark, f"{store.rstrip('/')}/{CURRENT}")
+    return text.strip() if text else None
