@@ -96,11 +96,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 __all__ = ["build_session", "work_root", "fresh_dir", "exists", "write_text", "read_text", "local_path", "materialize"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Cut lineage: write ``df`` as Parquet under the shared work folder and read it back.
 
-    Used where one decision feeds several outputs, so it is computed once and survives the
-    loss of executors (unlike a local checkpoint).
+    Used where one decision feeds several outputs, so it is computed once (a reliable
+    ``checkpoint()`` would compute it a second time to write it) and survives the loss of
+    executors, unlike a local checkpoint.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
