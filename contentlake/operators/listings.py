@@ -14,6 +14,7 @@ from contentlake.functions.ranking import bucketed_row_number
 from contentlake.functions.text import matches
 from contentlake.operators.paging import Page, page_positions, paginate
 from contentlake.operators.views import _published_base, topic_subject_list, topic_tag_arrays
+from contentlake.session import materialize
 from contentlake.sources.tables import Catalog
 
 LISTING_COLUMNS = ["id", "title", "slug", "subject_slug", "subject_name", "summary", "tag_names"]
@@ -39,13 +40,33 @@ def _paged(df: DataFrame, order, page: int, columns: list[str]) -> DataFrame:
     return paginate(df, order, page).rows.select(*columns, *PAGE_COLUMNS)
 
 
+def listing_page(cat: Catalog, only_ids: DataFrame | None, order, page: int) -> Page:
+    """One page of published articles in listing form.
+
+    The page is cut from the tag-free listing first; tags are then aggregated only for the page's
+    (at most ``PAGE_SIZE``) articles, so a listing of a very popular tag or series never
+    aggregates the tags of all its articles.
+    """
+    base = _published_base(cat)
+    if only_ids is not None:
+        base = base.join(only_ids, "id", "left_semi")
+    base = base.select("id", "title", "slug", "subject_slug", "subject_name", "summary")
+    cut = paginate(base, order, page)
+    # At most one page of rows: written once, so the listing is scanned once for the page.
+    page_rows = materialize(cut.rows, "listing-page")
+    links = cat.topic_tag.join(page_rows.select(F.col("id").alias("topic_id")), "topic_id", "left_semi")
+    arrays = topic_tag_arrays(links, cat.tag).select(F.col("topic_id").alias("id"), "tag_names")
+    rows = page_rows.join(arrays, "id", "left").select(*LISTING_COLUMNS, *PAGE_COLUMNS)
+    return Page(rows=rows, totals=cut.totals)
+
+
 def topic_feed_page(cat: Catalog, page: int = 0) -> Page:
     """Site-wide feed of published articles, newest id first."""
-    return paginate(published_listing(cat), [F.col("id").desc()], page)
+    return listing_page(cat, None, [F.col("id").desc()], page)
 
 
 def topic_feed(cat: Catalog, page: int = 0) -> DataFrame:
-    return topic_feed_page(cat, page).rows.select(*LISTING_COLUMNS, *PAGE_COLUMNS)
+    return topic_feed_page(cat, page).rows
 
 
 def subject_index(cat: Catalog, page: int = 0) -> DataFrame:
@@ -116,8 +137,7 @@ def topics_by_subject(cat: Catalog, subject_slug: str, page: int = 0) -> DataFra
         .join(cat.topic.select("id", "subject_id"), "subject_id", "inner")
         .select("id")
     )
-    rows = published_listing(cat, ids)
-    return _paged(rows, [F.col("id").asc()], page, LISTING_COLUMNS)
+    return listing_page(cat, ids, [F.col("id").asc()], page).rows
 
 
 def topics_by_tag(cat: Catalog, name: str, page: int = 0) -> DataFrame:
@@ -129,8 +149,7 @@ def topics_by_tag(cat: Catalog, name: str, page: int = 0) -> DataFrame:
         .select(F.col("topic_id").alias("id"))
         .distinct()
     )
-    rows = published_listing(cat, ids)
-    return _paged(rows, [F.col("id").asc()], page, LISTING_COLUMNS)
+    return listing_page(cat, ids, [F.col("id").asc()], page).rows
 
 
 def _listing_memberships(cat: Catalog) -> DataFrame:
