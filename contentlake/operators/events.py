@@ -19,8 +19,12 @@ PERMALINK = ["subject_slug", "slug"]
 
 
 def distinct_views(view_events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (resent copies dropped)."""
-    return view_events.dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    Rows sharing an ``event_id`` are identical resent copies, so a plain ``distinct`` over the
+    log's columns removes them with a hash aggregate (combined map-side) rather than a sort.
+    """
+    return view_events.select("event_id", "ts", "subject_slug", "slug").distinct()
 
 
 def counted_views(cat: Catalog, view_events: DataFrame) -> DataFrame:
