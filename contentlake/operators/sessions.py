@@ -34,13 +34,23 @@ def logouts(admin_requests: DataFrame, cookie_name: str = SESSION_COOKIE) -> Dat
     ).select("token", F.col("ts").alias("logout_ts"))
 
 
-def _audit(admin_requests: DataFrame, ttl_seconds: int, cookie_name: str) -> DataFrame:
-    """Audited requests with status and the login they fall under (``login_ts``)."""
+def _audit(
+    admin_requests: DataFrame,
+    ttl_seconds: int,
+    cookie_name: str,
+    starts: DataFrame | None = None,
+    ends: DataFrame | None = None,
+) -> DataFrame:
+    """Audited requests with status and the login they fall under (``login_ts``).
+
+    Logins and logouts come from ``admin_requests`` unless given (``token, login_ts`` and
+    ``token, logout_ts``), which lets a caller audit a slice of the log against all sessions.
+    """
     audited = _requests(admin_requests, cookie_name).where(F.col("path").startswith("/admin")).select(
         "seq", "ts", "path", "token"
     )
     has_token = F.col("token").isNotNull() & (F.col("token") != "")
-    starts = logins(admin_requests).select("token", "login_ts")
+    starts = (logins(admin_requests) if starts is None else starts).select("token", "login_ts")
     matched = (
         audited.where(has_token)
         .join(starts, "token", "inner")
@@ -48,7 +58,7 @@ def _audit(admin_requests: DataFrame, ttl_seconds: int, cookie_name: str) -> Dat
         .groupBy("seq")
         .agg(F.max("login_ts").alias("login_ts"))
     )
-    ends = logouts(admin_requests, cookie_name)
+    ends = logouts(admin_requests, cookie_name) if ends is None else ends
     under = audited.join(matched, "seq", "inner")
     closed = (
         under.join(ends, "token", "inner")
@@ -72,9 +82,15 @@ def _audit(admin_requests: DataFrame, ttl_seconds: int, cookie_name: str) -> Dat
     )
 
 
-def session_audit(admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS, cookie_name: str = SESSION_COOKIE) -> DataFrame:
+def session_audit(
+    admin_requests: DataFrame,
+    ttl_seconds: int = SESSION_TTL_SECONDS,
+    cookie_name: str = SESSION_COOKIE,
+    starts: DataFrame | None = None,
+    ends: DataFrame | None = None,
+) -> DataFrame:
     """Each audited request (path under ``/admin``) with its session status."""
-    return _audit(admin_requests, ttl_seconds, cookie_name).select("seq", "ts", "path", "token", "status")
+    return _audit(admin_requests, ttl_seconds, cookie_name, starts, ends).select("seq", "ts", "path", "token", "status")
 
 
 def session_summary(admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS, cookie_name: str = SESSION_COOKIE) -> DataFrame:

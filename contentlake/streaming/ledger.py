@@ -9,6 +9,14 @@ from contentlake.functions.ranking import running_max_before
 from contentlake.session import exists, read_text, write_text
 
 
+HOUR = 3600 * 1_000_000
+
+
+def hours_between(hours: list[int], low_micros: int, high_micros: int) -> list[int]:
+    """The listed hour buckets that can hold a time in ``[low, high]`` (epoch micros)."""
+    return [h for h in hours if h * HOUR <= high_micros and (h + 1) * HOUR > low_micros]
+
+
 class Ledger:
     """State folder of a streaming job.
 
@@ -28,6 +36,19 @@ class Ledger:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return [status.getPath().getName() for status in fs.listStatus(path)]
 
+    def partition_values(self, name: str, column: str) -> list:
+        """Distinct values of a partition column of an output, from folder names only."""
+        import datetime as dt
+
+        values = set()
+        for batch in self._list(f"{self.root}/{name}"):
+            for part in self._list(f"{self.root}/{name}/{batch}"):
+                if part.startswith(f"{column}="):
+                    values.add(part.split("=", 1)[1])
+        if column in ("day",):
+            return sorted(dt.date.fromisoformat(v) for v in values)
+        return sorted(int(v) for v in values)
+
     def prior_max(self, batch_id: int) -> int | None:
         """Largest event time seen by batches before ``batch_id`` (``None`` if none)."""
         earlier = [int(n) for n in self._list(f"{self.root}/progress") if n.isdigit() and int(n) < batch_id]
@@ -46,7 +67,11 @@ class Ledger:
         writer.parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
     def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """All batches of an output (optionally only those before ``before``)."""
+        """All batches of an output (optionally only those before ``before``).
+
+        Outputs are partitioned by ``batch_id`` (and by any partition column they were written
+        with); filters on those columns prune whole folders before any file is opened.
+        """
         folder = f"{self.root}/{name}"
         if not self._list(folder):
             return self.spark.createDataFrame([], f"{schema}, batch_id long")

@@ -16,9 +16,9 @@ from contentlake import BLOCK_TTL_SECONDS
 from contentlake.functions.time import within_ttl
 from contentlake.operators.redemption import request_pieces
 from contentlake.sources.schemas import REDEEM_REQUESTS
-from contentlake.streaming.ledger import Ledger, batch_max, read_stream, run_available, split_late
+from contentlake.streaming.ledger import HOUR, Ledger, batch_max, hours_between, read_stream, run_available, split_late
 
-CANDIDATE_SCHEMA = "token string, ts timestamp, seq long, piece int, issued_at timestamp"
+CANDIDATE_SCHEMA = "token string, ts timestamp, seq long, piece int, issued_at timestamp, close_hour long"
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
@@ -38,6 +38,8 @@ def redeem_stream(
     """Serve the request stream; returns handed-out blocks ``seq, token, topic_id, pos, tag, content``."""
     ledger = Ledger(spark, state)
     issued = hidden_blocks.select("token", "issued_at")
+    # No later request can be in time once the progress passes issue time plus two lifetimes.
+    closes = F.unix_micros("issued_at") + F.lit(2 * ttl_seconds * 1_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = ledger.prior_max(batch_id)
@@ -46,18 +48,24 @@ def redeem_stream(
         ledger.write("dropped", batch_id, late)
         asks = request_pieces(kept).where(F.col("verified")).withColumn("piece", F.col("piece").cast("int"))
         candidates = asks.join(issued, "token", "inner").where(within_ttl(F.col("ts"), F.col("issued_at"), ttl_seconds))
-        ledger.write("candidates", batch_id, candidates.select("token", "ts", "seq", "piece", "issued_at"))
+        ledger.write(
+            "candidates", batch_id,
+            candidates.select("token", "ts", "seq", "piece", "issued_at").withColumn("close_hour", F.floor(closes / HOUR)),
+            partition_by=["close_hour"],
+        )
         latest = batch_max(unique, "ts", prior)
         ledger.record(batch_id, latest)
-        closes = F.unix_micros("issued_at") + F.lit(2 * ttl_seconds * 1_000_000)
-        lower = F.lit(-(1 << 62)) if prior is None else F.lit(prior)
-        upper = F.lit(-(1 << 62)) if latest is None else F.lit(latest)
-        closing = ledger.read("candidates", CANDIDATE_SCHEMA).where((closes > lower) & (closes <= upper))
+        if latest is None:
+            return
+        lower = -(1 << 62) if prior is None else prior
+        hours = hours_between(ledger.partition_values("candidates", "close_hour"), lower, latest)
+        closing = ledger.read("candidates", CANDIDATE_SCHEMA).where(F.col("close_hour").isin(hours))
+        closing = closing.where((closes > F.lit(lower)) & (closes <= F.lit(latest)))
         ledger.write("final", batch_id, _winners(closing))
 
     run_available(read_stream(spark, source, REDEEM_REQUESTS, files_per_batch), handle, f"{state}/checkpoint", "redeem_stream")
     final = ledger.read("final", "token string, seq long").drop("batch_id")
-    pending = _winners(ledger.read("candidates", CANDIDATE_SCHEMA).join(final, "token", "left_anti"))
+    pending = _winners(ledger.read("candidates", CANDIDATE_SCHEMA).join(final.select("token"), "token", "left_anti"))
     return final.unionByName(pending).join(hidden_blocks, "token", "inner").select(
         "seq", "token", "topic_id", "pos", "tag", "content"
     )

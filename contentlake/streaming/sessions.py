@@ -2,8 +2,10 @@
 
 Rows more than one session lifetime behind the log's progress are dropped and listed apart.
 A request's status depends only on logins and logouts at or before its own time, all of which
-have arrived once the progress is a lifetime past it; such requests are audited and written as
-final in the batch where that happens.
+have arrived once the progress is more than a lifetime past it; such requests are audited and
+written as final in the batch where that happens. Rows are stored partitioned by the hour in
+which they become final, and logins and logouts are kept as compact stores, so each batch reads
+only the rows it finalizes.
 """
 
 from __future__ import annotations
@@ -11,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake import SESSION_TTL_SECONDS
-from contentlake.operators.sessions import session_audit
+from contentlake import SESSION_COOKIE, SESSION_TTL_SECONDS
+from contentlake.operators.sessions import logins, logouts, session_audit
 from contentlake.sources.schemas import ADMIN_REQUESTS
-from contentlake.streaming.ledger import Ledger, batch_max, read_stream, run_available, split_late
+from contentlake.streaming.ledger import HOUR, Ledger, batch_max, hours_between, read_stream, run_available, split_late
 
-ROW_SCHEMA = "seq long, ts timestamp, method string, path string, cookie string, username string, issued_token string"
+ROW_SCHEMA = "seq long, ts timestamp, method string, path string, cookie string, username string, issued_token string, close_hour long"
 AUDIT_SCHEMA = "seq long, ts timestamp, path string, token string, status string"
+LOGIN_SCHEMA = "token string, login_ts timestamp"
+LOGOUT_SCHEMA = "token string, logout_ts timestamp"
+RAW_COLUMNS = ["seq", "ts", "method", "path", "cookie", "username", "issued_token"]
 
 
 def session_stream(
@@ -25,28 +30,39 @@ def session_stream(
 ) -> DataFrame:
     """Audit the stream; returns ``seq, ts, path, token, status`` for every kept audited request."""
     ledger = Ledger(spark, state)
+    ttl = ttl_seconds * 1_000_000
+    closes = F.unix_micros("ts") + F.lit(ttl)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = ledger.prior_max(batch_id)
         unique = batch.dropDuplicates(["seq"])
         kept, late = split_late(unique, "seq", "ts", ttl_seconds, prior)
         ledger.write("dropped", batch_id, late)
-        ledger.write("rows", batch_id, kept)
+        ledger.write("rows", batch_id, kept.withColumn("close_hour", F.floor(closes / HOUR)), partition_by=["close_hour"])
+        ledger.write("logins", batch_id, logins(kept).select("token", "login_ts"))
+        ledger.write("logouts", batch_id, logouts(kept, SESSION_COOKIE))
         latest = batch_max(unique, "ts", prior)
         ledger.record(batch_id, latest)
-        closes = F.unix_micros("ts") + F.lit(ttl_seconds * 1_000_000)
-        lower = F.lit(-(1 << 62)) if prior is None else F.lit(prior)
-        upper = F.lit(-(1 << 62)) if latest is None else F.lit(latest)
-        history = ledger.read("rows", ROW_SCHEMA).drop("batch_id")
-        audited = session_audit(history, ttl_seconds)
-        ledger.write("final", batch_id, audited.where((closes > lower) & (closes <= upper)))
+        if latest is None:
+            return
+        # Requests become final once the progress is strictly more than a lifetime past them.
+        lower = -(1 << 62) if prior is None else prior
+        hours = hours_between(ledger.partition_values("rows", "close_hour"), lower, latest)
+        due = ledger.read("rows", ROW_SCHEMA).where(F.col("close_hour").isin(hours))
+        due = due.where((closes >= F.lit(lower)) & (closes < F.lit(latest))).select(*RAW_COLUMNS)
+        audited = session_audit(
+            due, ttl_seconds, starts=ledger.read("logins", LOGIN_SCHEMA), ends=ledger.read("logouts", LOGOUT_SCHEMA)
+        )
+        ledger.write("final", batch_id, audited)
 
     run_available(read_stream(spark, source, ADMIN_REQUESTS, files_per_batch), handle, f"{state}/checkpoint", "session_stream")
     final = ledger.read("final", AUDIT_SCHEMA).drop("batch_id")
-    history = ledger.read("rows", ROW_SCHEMA).drop("batch_id")
-    pending = session_audit(history, ttl_seconds).join(final.select("seq"), "seq", "left_anti")
+    rest = ledger.read("rows", ROW_SCHEMA).select(*RAW_COLUMNS)
+    pending = session_audit(
+        rest, ttl_seconds, starts=ledger.read("logins", LOGIN_SCHEMA), ends=ledger.read("logouts", LOGOUT_SCHEMA)
+    ).join(final.select("seq"), "seq", "left_anti")
     return final.unionByName(pending)
 
 
 def dropped_rows(spark: SparkSession, state: str) -> DataFrame:
-    return Ledger(spark, state).read("dropped", ROW_SCHEMA)
+    return Ledger(spark, state).read("dropped", ", ".join(ROW_SCHEMA.split(", ")[:-1]))

@@ -21,10 +21,15 @@ SEEN_SCHEMA = "event_id long, subject_slug string, slug string, day date"
 
 
 def _new_views(ledger: Ledger, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Views of this batch not seen by earlier batches; recorded as seen under this batch."""
+    """Views of this batch not seen by earlier batches; recorded as seen under this batch.
+
+    Only the day partitions this batch touches are read back (a copy carries the same ``ts``,
+    so it can only sit in the same day), so the check does not grow with the stream's history.
+    """
     views = batch.dropDuplicates(["event_id"]).select("event_id", *PERMALINK, utc_day(F.col("ts")).alias("day"))
-    days = views.select("day").distinct()
-    seen = ledger.read("seen", SEEN_SCHEMA, before=batch_id).join(days, "day", "left_semi").select("event_id", "day")
+    # The batch's calendar days: a handful of values, used as a literal partition filter.
+    days = [r["day"] for r in views.select("day").distinct().collect()]
+    seen = ledger.read("seen", SEEN_SCHEMA, before=batch_id).where(F.col("day").isin(days)).select("event_id", "day")
     new = views.join(seen, ["event_id", "day"], "left_anti")
     ledger.write("seen", batch_id, new, partition_by=["day"])
     return ledger.read("seen", SEEN_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -88,15 +93,13 @@ def daily_views_stream(
             .join(published, PERMALINK, "inner")
             .groupBy("id", "day").agg(F.sum("views").alias("views"))
         )
-        ledger.write("counts", batch_id, counts)
+        ledger.write("counts", batch_id, counts, partition_by=["day"])
         latest = batch_max(unique, "ts", prior)
         ledger.record(batch_id, latest)
-        # Days whose end plus the allowance was passed in this batch become final now.
-        closes = F.unix_micros(F.to_timestamp(F.date_add("day", 1))) + F.lit(allowance_seconds * 1_000_000)
-        lower = F.lit(-(1 << 62)) if prior is None else F.lit(prior)
-        upper = F.lit(-(1 << 62)) if latest is None else F.lit(latest)
-        all_counts = ledger.read("counts", "id long, day date, views long")
-        closing = all_counts.where((closes > lower) & (closes <= upper))
+        # Days whose end plus the allowance was passed in this batch become final now; only
+        # their partitions are read.
+        closing_days = _days_closing(ledger.partition_values("counts", "day"), prior, latest, allowance_seconds)
+        closing = ledger.read("counts", "id long, views long, day date").where(F.col("day").isin(closing_days))
         final = closing.groupBy("id", "day").agg(F.sum("views").cast("long").alias("views"))
         ledger.write("final", batch_id, final)
 
@@ -110,6 +113,21 @@ def daily_views_stream(
     return final.select("id", "day", "views").unionByName(open_days.select("id", "day", "views"))
 
 
+def _days_closing(days: list, prior: int | None, latest: int | None, allowance_seconds: int) -> list:
+    """The ``days`` whose end plus the allowance lies in ``(prior, latest]`` (epoch micros)."""
+    import datetime as dt
+
+    if latest is None:
+        return []
+    epoch = dt.date(1970, 1, 1)
+    low = -(1 << 62) if prior is None else prior
+
+    def closes(day) -> int:
+        return ((day - epoch).days + 1) * 86_400 * 1_000_000 + allowance_seconds * 1_000_000
+
+    return [d for d in days if low < closes(d) <= latest]
+
+
 def dropped_views(spark: SparkSession, state: str) -> DataFrame:
     """Views the daily stream dropped as too late."""
     return Ledger(spark, state).read("dropped", "event_id long, ts timestamp, subject_slug string, slug string")
