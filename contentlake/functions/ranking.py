@@ -19,13 +19,18 @@ def bucketed_row_number(
     order_cols: list[Column],
     bucket: Column,
     out_col: str = "rn",
+    total_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out_col``, the 1-based row number of each row within its group in ``order_cols``."""
+    """Add ``out_col``, the 1-based row number of each row within its group in ``order_cols``.
+
+    With ``total_col``, also add the group's row count, taken from the same bucket sizes.
+    """
     with_bucket = df.withColumn("_bucket", bucket)
     sizes = with_bucket.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     spec = Window.partitionBy(*group_cols) if group_cols else Window
     before = spec.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    extra = [F.sum("_n").over(spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total_col)] if total_col else []
+    offsets = sizes.select(*group_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra)
     inner = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     numbered = with_bucket.withColumn("_inner_rn", F.row_number().over(inner))
     keys = [*group_cols, "_bucket"]

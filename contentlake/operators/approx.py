@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from contentlake.operators.events import counted_views, views_per_article
 from contentlake.operators.views import published_ids
+from contentlake.session import materialize
 from contentlake.sources.tables import Catalog
 
 
@@ -47,7 +48,8 @@ def hot_topics_approx(cat: Catalog, view_events: DataFrame, counters: int = 2000
     """
     views = counted_views(cat, view_events).select("id")
     partials = views.mapInPandas(_frequent_items(counters), "id long, n long")
-    merged = partials.groupBy("id").agg(F.sum("n").alias("n"))
+    # At most ``counters`` rows per partition: written once so the log is read in one pass.
+    merged = materialize(partials.groupBy("id").agg(F.sum("n").alias("n")), "heavy-hitters")
     total = merged.where(F.col("id").isNull()).select("n").scalar()
     return merged.where(F.col("id").isNotNull() & (F.col("n") > total * F.lit(share))).select(
         "id", F.col("n").alias("views_est")

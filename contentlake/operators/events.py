@@ -133,7 +133,7 @@ def subject_views(cat: Catalog, view_events: DataFrame) -> DataFrame:
     )
 
 
-def late_view_report(view_events: DataFrame, bucket_width: int = 65536) -> DataFrame:
+def late_view_report(view_events: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     """How late views arrive relative to the log's progress, per UTC day of event time.
 
     A view's delay is the largest ``ts`` among views with smaller ``event_id`` minus its own

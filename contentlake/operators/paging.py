@@ -56,11 +56,11 @@ def page_positions(
     many tasks.
     """
     numbered = bucketed_row_number(
-        df, group_cols, [F.col(order_col)], F.floor(F.col(order_col) / bucket_width), out_col="_rn"
+        df, group_cols, [F.col(order_col)], F.floor(F.col(order_col) / bucket_width), out_col="_rn",
+        total_col="total_records",
     )
-    totals = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("total_records"))
     return (
-        numbered.join(totals, group_cols, "inner")
+        numbered.withColumn("total_records", F.col("total_records").cast("long"))
         .withColumn("page", ((F.col("_rn") - 1) / size).cast("int"))
         .withColumn("pos", (((F.col("_rn") - 1) % size) + 1).cast("int"))
         .withColumn("total_pages", ((F.col("total_records") + (size - 1)) / size).cast("long"))
