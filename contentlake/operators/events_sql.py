@@ -197,3 +197,13 @@ ranked AS (
 SELECT topic_id, CAST(rank AS INTEGER) AS rank, CAST(pos AS INTEGER) AS pos FROM ranked
 WHERE rank <= CASE WHEN n <= 1 THEN 0 WHEN n <= 4 THEN 1 WHEN n <= 8 THEN 2 ELSE 3 END
 """
+
+AUTHOR_VIEWS_SQL = f"""
+WITH {COUNTED_CTE},
+per AS (SELECT id, count(*) AS views FROM counted GROUP BY id),
+a AS (SELECT p.author, p.id, CAST(p.hit AS BIGINT) AS hit, coalesce(per.views, 0) AS views
+      FROM published p LEFT JOIN per ON per.id = p.id)
+SELECT author, count(*) AS articles, CAST(sum(hit) AS BIGINT) AS stored_hits, CAST(sum(views) AS BIGINT) AS views,
+       arg_min(id, (-views, id)) AS top_article
+FROM a GROUP BY author
+"""

@@ -72,3 +72,15 @@ def session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_summary(read_table(spark, tables_dir, "admin_requests"))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contentlake.operators.site_reports import broken_links as report
+
+    return report(*_cat_views(spark, tables_dir))
+
+
+def author_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contentlake.operators.site_reports import author_views as report
+
+    return report(*_cat_views(spark, tables_dir))

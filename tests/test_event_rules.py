@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from contentlake.operators import approx, catalog_log, constraints, events, redemption, related, sessions
+from contentlake.operators import approx, catalog_log, constraints, events, redemption, related, sessions, site_reports
 from contentlake.sources.snapshot import snapshot_roundtrip
 from contentlake.sources.tables import Catalog, read_table
 from tests.builders import at, catalog, table, topic_row
@@ -194,3 +194,26 @@ def test_streams_equal_their_batch_twins(spark):
     audited = session_stream.session_stream(spark, asrc, f"{tmp}/sessions", files_per_batch=1)
     late = session_stream.dropped_rows(spark, f"{tmp}/sessions").select("seq")
     assert _rows(audited) == _rows(sessions.session_audit(ar.join(late, "seq", "left_anti")))
+
+
+def test_broken_links_give_the_first_reason(spark):
+    cat = catalog(
+        spark,
+        subject=[(1, "S", "s", "", False), (2, "D", "d", "", True)],
+        topic=[topic_row(1), topic_row(2, is_del=True), topic_row(3), topic_row(4, subject_id=2)],
+        topic_content=[(1, "m", "h"), (2, "m", "h"), (4, "m", "h")],
+    )
+    views = table(
+        spark,
+        "view_events",
+        [
+            (1, at(0), "s", "t-1"), (2, at(1), "s", "t-2"), (3, at(2), "s", "t-3"), (4, at(3), "d", "t-4"),
+            (5, at(4), "x", "t-1"), (6, at(5), "s", "nope"), (7, at(6), None, "t-1"), (8, at(7), "s", "nope"),
+            (8, at(7), "s", "nope"),  # a resent copy
+        ],
+    )
+    got = {(r.subject_slug, r.slug): (r.reason, r.views) for r in site_reports.broken_links(cat, views).collect()}
+    assert got == {
+        ("s", "t-2"): ("deleted_article", 1), ("s", "t-3"): ("no_content", 1), ("d", "t-4"): ("deleted_series", 1),
+        ("x", "t-1"): ("unknown_series", 1), ("s", "nope"): ("unknown_article", 2), (None, "t-1"): ("missing_part", 1),
+    }

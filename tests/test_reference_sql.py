@@ -54,6 +54,7 @@ CASES = {
     "session_summary": (events.session_summary, events_sql.SESSION_SUMMARY_SQL),
     "extract_blocks": (content.extract_blocks, events_sql.EXTRACT_BLOCKS_SQL),
     "sample_blocks": (content.sample_blocks, events_sql.SAMPLE_BLOCKS_SQL),
+    "author_views": (events.author_views, events_sql.AUTHOR_VIEWS_SQL),
 }
 
 

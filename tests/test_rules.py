@@ -115,12 +115,11 @@ def test_page_manifest_of_a_hot_tag_matches_plain_numbering(spark):
 
 
 def _log(spark, rows):
-    cols = [None] * 11
+    """A back-office log from ``(seq, entity, op, {fields})`` tuples."""
 
     def row(seq, entity, op, target_id=None, name=None, slug=None, summary=None, username=None, password=None):
         return (seq, entity, op, target_id, name, slug, summary, username, password, None, at(seq))
 
-    del cols
     return table(spark, "catalog_changes", [row(*r[:3], **r[3]) if len(r) > 3 else row(*r) for r in rows])
 
 
