@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from contentlake.operators import catalog_sql, events_sql
-from contentlake.plans import catalog, content, events
+from contentlake.operators import catalog_sql, changes_sql, events_sql
+from contentlake.plans import catalog, changes, content, events
 from tests.conftest import data_dir, duck_over, rows_of
 
 CASES = {
@@ -55,6 +55,17 @@ CASES = {
     "extract_blocks": (content.extract_blocks, events_sql.EXTRACT_BLOCKS_SQL),
     "sample_blocks": (content.sample_blocks, events_sql.SAMPLE_BLOCKS_SQL),
     "author_views": (events.author_views, events_sql.AUTHOR_VIEWS_SQL),
+    "change_ingest": (changes.change_ingest, changes_sql.CHANGE_INGEST_SQL),
+    "quarantine_changes": (changes.quarantine_changes, changes_sql.QUARANTINE_CHANGES_SQL),
+    "assign_ids": (changes.assign_ids, changes_sql.ASSIGN_IDS_SQL),
+    "tag_upsert": (changes.tag_upsert, changes_sql.TAG_UPSERT_SQL),
+    "topic_tag_link": (changes.topic_tag_link, changes_sql.TOPIC_TAG_LINK_SQL),
+    "topic_tag_replace": (changes.topic_tag_replace, changes_sql.TOPIC_TAG_REPLACE_SQL),
+    "soft_delete": (changes.soft_delete, changes_sql.SOFT_DELETE_SQL),
+    "admin_soft_delete": (changes.admin_soft_delete, changes_sql.ADMIN_SOFT_DELETE_SQL),
+    "topic_soft_delete": (changes.topic_soft_delete, changes_sql.TOPIC_SOFT_DELETE_SQL),
+    "publish_topics": (changes.publish_topics, changes_sql.PUBLISH_TOPICS_SQL),
+    "revise_topics": (changes.revise_topics, changes_sql.REVISE_TOPICS_SQL),
 }
 
 
