@@ -8,6 +8,7 @@ fresh local folder created and registered.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,21 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def attempt_id() -> str:
+    """A name for one attempt at a step: later attempts sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    if not exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can see a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -62,11 +78,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (a pointer or a progress note) through Hadoop's file system."""
+    """Write a new small marker file (a pointer or a progress note) through Hadoop's file system.
+
+    Markers are never overwritten: callers give each one a path of its own.
+    """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -93,7 +112,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-__all__ = ["build_session", "work_root", "fresh_dir", "exists", "write_text", "read_text", "local_path", "materialize"]
+__all__ = [
+    "build_session", "work_root", "fresh_dir", "attempt_id", "list_names", "exists", "write_text", "read_text",
+    "local_path", "materialize",
+]
 
 
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:

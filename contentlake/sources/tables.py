@@ -46,19 +46,25 @@ class Catalog:
             df.write.mode("errorifexists").parquet(table_path(folder, name))
 
 
-CURRENT = "CURRENT"
+POINTERS = "_pointers"
 
 
 def switch_readers(spark: SparkSession, store: str, folder: str) -> None:
-    """Point readers of the catalog store ``store`` at ``folder`` (written completely before)."""
-    from contentlake.session import write_text
+    """Point readers of the catalog store ``store`` at ``folder`` (written completely before).
 
-    write_text(spark, f"{store.rstrip('/')}/{CURRENT}", folder)
+    Each switch adds a new pointer file; readers follow the newest, so no pointer is rewritten.
+    """
+    from contentlake.session import attempt_id, write_text
+
+    write_text(spark, f"{store.rstrip('/')}/{POINTERS}/{attempt_id()}", folder)
 
 
 def current_folder(spark: SparkSession, store: str) -> str | None:
     """The folder readers of ``store`` currently use (``None`` before the first switch)."""
-    from contentlake.session import read_text
+    from contentlake.session import list_names, read_text
 
-    text = read_text(spark, f"{store.rstrip('/')}/{CURRENT}")
+    names = sorted(list_names(spark, f"{store.rstrip('/')}/{POINTERS}"))
+    if not names:
+        return None
+    text = read_text(spark, f"{store.rstrip('/')}/{POINTERS}/{names[-1]}")
     return text.strip() if text else None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.functions.ranking import running_max_before
-from contentlake.session import exists, read_text, write_text
+from contentlake.session import attempt_id, list_names, read_text, write_text
 
 
 HOUR = 3600 * 1_000_000
@@ -18,65 +18,82 @@ def hours_between(hours: list[int], low_micros: int, high_micros: int) -> list[i
 
 
 class Ledger:
-    """State folder of a streaming job.
+    """State folder of a streaming job, written append-only.
 
-    ``<root>/progress/<batch>`` holds the largest event time (epoch micros) seen up to and
-    including that batch; ``<root>/<name>/batch_id=<batch>`` holds the batch's outputs.
+    A batch's output ``name`` is written to ``<root>/<name>/batch_id=<b>/attempt=<a>`` and then
+    committed by a marker ``<root>/<name>/_commits/<b>=<a>``; readers use, per batch, the newest
+    committed attempt. ``<root>/progress/<b>=<a>`` holds the largest event time (epoch micros)
+    seen up to and including batch ``b``. A replayed batch writes a new attempt, so nothing is
+    ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _list(self, folder: str) -> list[str]:
-        if not exists(self.spark, folder):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [status.getPath().getName() for status in fs.listStatus(path)]
-
-    def partition_values(self, name: str, column: str) -> list:
-        """Distinct values of a partition column of an output, from folder names only."""
-        import datetime as dt
-
-        values = set()
-        for batch in self._list(f"{self.root}/{name}"):
-            for part in self._list(f"{self.root}/{name}/{batch}"):
-                if part.startswith(f"{column}="):
-                    values.add(part.split("=", 1)[1])
-        if column in ("day",):
-            return sorted(dt.date.fromisoformat(v) for v in values)
-        return sorted(int(v) for v in values)
+        self.attempt = attempt_id()
+
+    def _committed(self, folder: str) -> dict[int, str]:
+        """Newest committed attempt per batch id among marker names ``<batch>=<attempt>``."""
+        latest: dict[int, str] = {}
+        for name in list_names(self.spark, folder):
+            batch, _, attempt = name.partition("=")
+            if batch.isdigit() and attempt:
+                b = int(batch)
+                if b not in latest or attempt > latest[b]:
+                    latest[b] = attempt
+        return latest
 
     def prior_max(self, batch_id: int) -> int | None:
         """Largest event time seen by batches before ``batch_id`` (``None`` if none)."""
-        earlier = [int(n) for n in self._list(f"{self.root}/progress") if n.isdigit() and int(n) < batch_id]
-        if not earlier:
+        done = {b: a for b, a in self._committed(f"{self.root}/progress").items() if b < batch_id}
+        if not done:
             return None
-        text = read_text(self.spark, f"{self.root}/progress/{max(earlier)}")
+        last = max(done)
+        text = read_text(self.spark, f"{self.root}/progress/{last}={done[last]}")
         return int(text) if text and text != "None" else None
 
     def record(self, batch_id: int, max_micros: int | None) -> None:
-        write_text(self.spark, f"{self.root}/progress/{batch_id}", str(max_micros))
+        write_text(self.spark, f"{self.root}/progress/{batch_id}={self.attempt}", str(max_micros))
 
     def write(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        writer.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={self.attempt}")
+        write_text(self.spark, f"{self.root}/{name}/_commits/{batch_id}={self.attempt}", "")
+
+    def _paths(self, name: str, before: int | None = None) -> list[str]:
+        committed = self._committed(f"{self.root}/{name}/_commits")
+        return [
+            f"{self.root}/{name}/batch_id={b}/attempt={a}"
+            for b, a in sorted(committed.items())
+            if before is None or b < before
+        ]
+
+    def partition_values(self, name: str, column: str) -> list:
+        """Distinct values of a partition column of an output, from folder names only."""
+        import datetime as dt
+
+        values = set()
+        for path in self._paths(name):
+            for part in list_names(self.spark, path):
+                if part.startswith(f"{column}="):
+                    values.add(part.split("=", 1)[1])
+        if column == "day":
+            return sorted(dt.date.fromisoformat(v) for v in values)
+        return sorted(int(v) for v in values)
 
     def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """All batches of an output (optionally only those before ``before``).
+        """Committed batches of an output (optionally only those before ``before``).
 
         Outputs are partitioned by ``batch_id`` (and by any partition column they were written
         with); filters on those columns prune whole folders before any file is opened.
         """
-        folder = f"{self.root}/{name}"
-        if not self._list(folder):
+        paths = self._paths(name, before)
+        if not paths:
             return self.spark.createDataFrame([], f"{schema}, batch_id long")
-        df = self.spark.read.option("basePath", folder).parquet(folder)
-        return df if before is None else df.where(F.col("batch_id") < before)
+        reader = self.spark.read.schema(f"{schema}, batch_id long, attempt string").option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*paths).drop("attempt")
 
 
 def split_late(
