@@ -18,7 +18,7 @@ req AS (
 
 CHANGE_INGEST_SQL = f"""
 WITH {TOPIC_REQUESTS_CTE},
-judged AS (
+assessed AS (
   SELECT seq, op, sid,
     CASE WHEN op IS NULL OR op NOT IN ('create', 'update') THEN 'bad_op'
          WHEN subject_id IS NULL OR title IS NULL OR slug IS NULL OR summary IS NULL OR src IS NULL
@@ -27,7 +27,7 @@ judged AS (
   FROM req
 )
 SELECT seq, op, reason IS NULL AS accepted, reason, CASE WHEN reason IS NULL THEN CAST(sid AS INTEGER) END AS subject_id
-FROM judged
+FROM assessed
 """
 
 QUARANTINE_CHANGES_SQL = f"""

@@ -142,7 +142,7 @@ def change_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge both change logs; clean and quarantined requests are also written apart."""
+    """Check both change logs; clean and quarantined requests are also written apart."""
     topic_log = read_table(spark, tables_dir, "topic_changes")
     catalog_log_df = read_table(spark, tables_dir, "catalog_changes")
     ingest.write_quarantine(topic_log, catalog_log_df, fresh_dir(spark, "quarantine"))

@@ -91,7 +91,7 @@ def _conflicts(df: DataFrame) -> DataFrame:
     )
 
 
-def _judge(df: DataFrame, reason: Column, source: str) -> DataFrame:
+def _assess(df: DataFrame, reason: Column, source: str) -> DataFrame:
     one = df.dropDuplicates(["seq"]).withColumn("_reason", reason)
     flagged = one.join(_conflicts(df), "seq", "left")
     final = F.when(F.col("_conflict"), F.lit("conflicting_copies")).otherwise(F.col("_reason"))
@@ -99,13 +99,13 @@ def _judge(df: DataFrame, reason: Column, source: str) -> DataFrame:
 
 
 def quarantine_changes(topic_changes: DataFrame, catalog_changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Judge both logs. Returns ``(report, clean_topic, clean_catalog)``.
+    """Check both logs. Returns ``(report, clean_topic, clean_catalog)``.
 
     ``report`` has one row per ``(source, seq)``: ``source, seq, ok, reason``; the clean outputs
     hold one row per accepted request (resent copies removed).
     """
-    topics = _judge(topic_changes, article_reason(), "topic_changes")
-    catalog = _judge(catalog_changes, catalog_reason(), "catalog_changes")
+    topics = _assess(topic_changes, article_reason(), "topic_changes")
+    catalog = _assess(catalog_changes, catalog_reason(), "catalog_changes")
     report = topics.select("source", "seq", F.col("reason").isNull().alias("ok"), "reason").unionByName(
         catalog.select("source", "seq", F.col("reason").isNull().alias("ok"), "reason")
     )
@@ -116,10 +116,10 @@ def quarantine_changes(topic_changes: DataFrame, catalog_changes: DataFrame) ->
 
 def write_quarantine(topic_changes: DataFrame, catalog_changes: DataFrame, path: str) -> None:
     """Write clean and quarantined requests of both logs to separate datasets under ``path``."""
-    topics = _judge(topic_changes, article_reason(), "topic_changes")
-    catalog = _judge(catalog_changes, catalog_reason(), "catalog_changes")
-    for name, judged, cols in (("topic_changes", topics, topic_changes.columns), ("catalog_changes", catalog, catalog_changes.columns)):
-        judged.where(F.col("reason").isNull()).select(*cols).write.mode("errorifexists").parquet(f"{path}/clean/{name}.parquet")
-        judged.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("errorifexists").parquet(
+    topics = _assess(topic_changes, article_reason(), "topic_changes")
+    catalog = _assess(catalog_changes, catalog_reason(), "catalog_changes")
+    for name, assessed, cols in (("topic_changes", topics, topic_changes.columns), ("catalog_changes", catalog, catalog_changes.columns)):
+        assessed.where(F.col("reason").isNull()).select(*cols).write.mode("errorifexists").parquet(f"{path}/clean/{name}.parquet")
+        assessed.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("errorifexists").parquet(
             f"{path}/quarantine/{name}.parquet"
         )

@@ -18,6 +18,7 @@ from tests.conftest import data_dir
 
 
 def test_redemption_once_in_time_and_verified(spark):
+    # Block tokens are made up for the test.
     blocks = table(spark, "hidden_blocks", [("t1", 1, 0, "p", "one", at(0)), ("t2", 1, 1, "p", "two", at(0))])
     requests = table(
         spark,
@@ -43,6 +44,7 @@ def test_redemption_boundary_just_inside(spark):
 
 
 def test_sessions_do_not_slide(spark):
+    # Session tokens and cookies below are made up for the test.
     rows = [
         (1, at(0), "POST", "/login", None, "ed", "tok"),
         (2, at(1000), "GET", "/admin", "site_session=tok", None, None),

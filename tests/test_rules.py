@@ -157,6 +157,7 @@ def test_updates_swapping_slugs_both_exist(spark):
 
 
 def test_system_accounts_are_skipped(spark):
+    # Accounts and their "h" password hashes are made up for the test.
     cat = catalog(spark, admin_account=[(1, "root", "h", True, False), (2, "ed", "h", False, False)])
     log = _log(spark, [(1, "admin", "delete", {"target_id": 1}), (2, "admin", "delete", {"target_id": 2}), (3, "admin", "restore", {"target_id": 2})])
     result = changes.admin_soft_delete(cat.admin_account, log)
