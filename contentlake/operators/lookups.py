@@ -14,12 +14,18 @@ from contentlake.operators.views import topic_detail, topic_edit_view
 from contentlake.sources.tables import Catalog
 
 
+def _first_by_id(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """One row per key: the columns of the row with the smallest ``id`` holding it."""
+    picked = df.groupBy(*keys).agg(F.min(F.struct("id", *[c for c in cols if c != "id"])).alias("_r"))
+    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def subject_lookup(cat: Catalog, view_events: DataFrame) -> DataFrame:
-    """Every series slug seen in the view log, resolved to its live series."""
+    """Every series slug seen in the view log, resolved to its live series (smallest id on ties)."""
     keys = view_events.where(F.col("subject_slug").isNotNull()).select("subject_slug").distinct()
-    live = cat.subject.where(~F.col("is_del")).select(
-        F.col("slug").alias("subject_slug"), "id", "name", "summary", F.lit(True).alias("found")
-    )
+    live = _first_by_id(
+        cat.subject.where(~F.col("is_del")).withColumnRenamed("slug", "subject_slug"), ["subject_slug"], ["id", "name", "summary"]
+    ).withColumn("found", F.lit(True))
     return keys.join(live, "subject_slug", "left").select(
         "subject_slug", F.coalesce("found", F.lit(False)).alias("found"), "id", "name", "summary"
     )
@@ -33,7 +39,7 @@ def typed_tag_names(topic_changes: DataFrame) -> DataFrame:
 
 def tag_lookup(cat: Catalog, topic_changes: DataFrame) -> DataFrame:
     """Every typed tag name resolved to its live tag."""
-    live = cat.tag.where(~F.col("is_del")).select("name", "id", F.lit(True).alias("found"))
+    live = _first_by_id(cat.tag.where(~F.col("is_del")), ["name"], ["id"]).withColumn("found", F.lit(True))
     return typed_tag_names(topic_changes).join(live, "name", "left").select(
         "name", F.coalesce("found", F.lit(False)).alias("found"), "id"
     )
@@ -42,7 +48,9 @@ def tag_lookup(cat: Catalog, topic_changes: DataFrame) -> DataFrame:
 def admin_lookup(cat: Catalog, admin_requests: DataFrame) -> DataFrame:
     """Every username used at login resolved to its live account, without the password."""
     keys = admin_requests.where(F.col("username").isNotNull()).select("username").distinct()
-    live = cat.admin_account.where(~F.col("is_del")).select("username", "id", "is_sys", F.lit(True).alias("found"))
+    live = _first_by_id(cat.admin_account.where(~F.col("is_del")), ["username"], ["id", "is_sys"]).withColumn(
+        "found", F.lit(True)
+    )
     return keys.join(live, "username", "left").select(
         "username", F.coalesce("found", F.lit(False)).alias("found"), "id", "is_sys"
     )
@@ -65,7 +73,9 @@ def topic_detail_lookup(cat: Catalog, view_events: DataFrame) -> DataFrame:
         .select("subject_slug", "slug")
         .distinct()
     )
-    detail = topic_detail(cat).join(keys, ["subject_slug", "slug"], "left_semi").withColumn("found", F.lit(True))
+    cols = ["id", "title", "author", "src", "html", "tag_names", "dateline", "hit", "subject_name"]
+    detail = _first_by_id(topic_detail(cat).join(keys, ["subject_slug", "slug"], "left_semi"), ["subject_slug", "slug"], cols)
+    detail = detail.withColumn("found", F.lit(True))
     return keys.join(detail, ["subject_slug", "slug"], "left").select(
         "subject_slug", "slug", F.coalesce("found", F.lit(False)).alias("found"),
         "id", "title", "author", "src", "html", "tag_names", "dateline", "hit", "subject_name",
