@@ -209,3 +209,69 @@ SELECT seq, id,
        WHEN other OR NOT first_claim THEN 'exists' ELSE 'ok' END AS status
 FROM claims
 """
+
+
+def _create_sql(entity: str, table: str, key: str, valid: str) -> str:
+    """Creates of one entity: taken keys, then invalid rows, then the lowest seq per key."""
+    return f"""
+WITH req AS (SELECT * FROM (SELECT DISTINCT ON (seq) * FROM catalog_changes) WHERE entity = '{entity}' AND op = 'create'),
+judged AS (
+  SELECT seq, {key} AS k, {valid} AS valid,
+         EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = req.{key}) AS held
+  FROM req
+),
+firsts AS (SELECT k, min(seq) AS first_seq FROM judged WHERE valid AND NOT held GROUP BY k),
+decided AS (
+  SELECT j.seq, CASE WHEN j.held THEN 'exists' WHEN NOT j.valid THEN 'invalid'
+                     WHEN j.seq = f.first_seq THEN 'ok' ELSE 'exists' END AS status
+  FROM judged j LEFT JOIN firsts f ON f.k = j.k
+)
+SELECT seq, status,
+       CAST(CASE WHEN status = 'ok' THEN (SELECT coalesce(max(id), 0) FROM {table})
+            + row_number() OVER (PARTITION BY status = 'ok' ORDER BY seq) END AS INTEGER) AS id
+FROM decided
+"""
+
+
+def _update_sql(entity: str, table: str, claim: str | None, valid: str) -> str:
+    """Keyed updates of one entity: unknown, invalid, superseded, then claimed values."""
+    claim_cols = f", {claim} AS k" if claim else ", NULL AS k"
+    other = (
+        f"EXISTS (SELECT 1 FROM {table} t WHERE t.{claim} = kept.k AND t.id <> kept.target_id)" if claim else "false"
+    )
+    first = "seq = min(seq) FILTER (WHERE is_kept) OVER (PARTITION BY k)" if claim else "true"
+    return f"""
+WITH req AS (SELECT * FROM (SELECT DISTINCT ON (seq) * FROM catalog_changes) WHERE entity = '{entity}' AND op = 'update'),
+judged AS (
+  SELECT seq, target_id {claim_cols}, target_id IN (SELECT id FROM {table}) AS known, coalesce({valid}, false) AS valid
+  FROM req
+),
+kept AS (
+  SELECT *, known AND valid AND seq = max(seq) FILTER (WHERE known AND valid) OVER (PARTITION BY target_id) AS is_kept
+  FROM judged
+),
+claims AS (SELECT *, {other} AS other, {first} AS first_claim FROM kept)
+SELECT seq,
+  CASE WHEN target_id IS NULL OR NOT known THEN 'not_found' WHEN NOT valid THEN 'invalid'
+       WHEN NOT is_kept THEN 'superseded' WHEN other OR NOT first_claim THEN 'exists' ELSE 'ok' END AS status,
+  CAST(target_id AS INTEGER) AS id
+FROM claims
+"""
+
+
+_SUBJECT_VALID = (
+    "(name IS NOT NULL AND slug IS NOT NULL AND summary IS NOT NULL AND length(rtrim(name)) <= 100"
+    " AND length(rtrim(slug)) <= 100 AND length(rtrim(summary)) <= 255)"
+)
+_TAG_VALID = "(name IS NOT NULL AND length(rtrim(name)) <= 100)"
+_ADMIN_CREATE_VALID = (
+    "(username IS NOT NULL AND password IS NOT NULL AND length(rtrim(username)) <= 50 AND length(rtrim(password)) <= 255)"
+)
+_ADMIN_UPDATE_VALID = "(password IS NOT NULL AND length(rtrim(password)) <= 255)"
+
+SUBJECT_CREATE_SQL = _create_sql("subject", "subject", "slug", _SUBJECT_VALID)
+TAG_CREATE_SQL = _create_sql("tag", "tag", "name", _TAG_VALID)
+ADMIN_CREATE_SQL = _create_sql("admin", "admin_account", "username", _ADMIN_CREATE_VALID)
+SUBJECT_UPDATE_SQL = _update_sql("subject", "subject", "slug", _SUBJECT_VALID)
+TAG_RENAME_SQL = _update_sql("tag", "tag", "name", _TAG_VALID)
+ADMIN_UPDATE_SQL = _update_sql("admin", "admin_account", None, _ADMIN_UPDATE_VALID)

@@ -66,6 +66,12 @@ CASES = {
     "topic_soft_delete": (changes.topic_soft_delete, changes_sql.TOPIC_SOFT_DELETE_SQL),
     "publish_topics": (changes.publish_topics, changes_sql.PUBLISH_TOPICS_SQL),
     "revise_topics": (changes.revise_topics, changes_sql.REVISE_TOPICS_SQL),
+    "subject_create": (changes.subject_create, changes_sql.SUBJECT_CREATE_SQL),
+    "tag_create": (changes.tag_create, changes_sql.TAG_CREATE_SQL),
+    "admin_create": (changes.admin_create, changes_sql.ADMIN_CREATE_SQL),
+    "subject_update": (changes.subject_update, changes_sql.SUBJECT_UPDATE_SQL),
+    "tag_rename": (changes.tag_rename, changes_sql.TAG_RENAME_SQL),
+    "admin_update": (changes.admin_update, changes_sql.ADMIN_UPDATE_SQL),
 }
 
 
