@@ -116,8 +116,8 @@ SELECT topic_id, tag_id, false FROM named
 SOFT_DELETE_SQL = """
 WITH req AS (SELECT DISTINCT ON (seq) * FROM catalog_changes WHERE entity IN ('subject', 'tag') AND op IN ('delete', 'restore')),
 known AS (
-  SELECT r.*, (r.entity = 'subject' AND r.target_id IN (SELECT id FROM subject))
-           OR (r.entity = 'tag' AND r.target_id IN (SELECT id FROM tag)) AS is_known
+  SELECT r.*, coalesce((r.entity = 'subject' AND r.target_id IN (SELECT id FROM subject))
+           OR (r.entity = 'tag' AND r.target_id IN (SELECT id FROM tag)), false) AS is_known
   FROM req r
 ),
 ranked AS (
@@ -148,7 +148,7 @@ FROM ranked r LEFT JOIN final f ON f.target_id = r.target_id
 
 TOPIC_SOFT_DELETE_SQL = """
 WITH req AS (SELECT DISTINCT ON (seq) * FROM catalog_changes WHERE entity = 'topic' AND op IN ('delete', 'restore')),
-known AS (SELECT r.*, r.target_id IN (SELECT id FROM topic) AS is_known FROM req r),
+known AS (SELECT r.*, coalesce(r.target_id IN (SELECT id FROM topic), false) AS is_known FROM req r),
 ranked AS (SELECT *, CASE WHEN is_known THEN seq = max(seq) OVER (PARTITION BY target_id) END AS is_last FROM known),
 links AS (SELECT topic_id, count(*) AS n FROM (SELECT DISTINCT topic_id, tag_id FROM topic_tag) GROUP BY topic_id)
 SELECT r.seq, r.target_id AS id,
@@ -191,7 +191,7 @@ FROM decided
 REVISE_TOPICS_SQL = f"""
 WITH {TOPIC_REQUESTS_CTE},
 updates AS (
-  SELECT seq, id, sid, slug, id IN (SELECT id FROM topic) AS known, {ARTICLE_VALID} AS valid
+  SELECT seq, id, sid, slug, coalesce(id IN (SELECT id FROM topic), false) AS known, {ARTICLE_VALID} AS valid
   FROM req WHERE op = 'update'
 ),
 kept AS (

@@ -33,14 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local folder only if unset."""
+    """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
+
+    Only when no checkpoint folder is configured (a laptop or a test run) is a new local folder
+    created and registered with ``setCheckpointDir`` (the setting itself cannot change on a
+    running session).
+    """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="contentlake-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contentlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -29,10 +29,8 @@ def data_dir(sf: str) -> str:
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app="contentlake-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="contentlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contentlake-tests-"))
     yield session
     session.stop()
 
