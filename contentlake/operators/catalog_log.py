@@ -97,7 +97,9 @@ def decide(cat: Catalog, catalog_changes: DataFrame) -> DataFrame:
     # Updates and flags: the highest seq per target among known (valid, not skipped) requests.
     skip = is_flag & F.coalesce(F.col("is_sys"), F.lit(False))
     keep = ok_shape & (is_update | is_flag) & F.col("_known") & ~skip & (F.col("_valid") | is_flag)
-    df = _flag_in_group(df, ["entity", "target_id"], keep, F.max, "_kept")
+    # Each (entity, op) group is its own batch: updates and flags of one target are kept apart.
+    df = df.withColumn("_group", F.when(is_flag, F.lit("flag")).otherwise(F.col("op")))
+    df = _flag_in_group(df, ["entity", "_group", "target_id"], keep, F.max, "_kept")
 
     # Ids of ok creates: dense per entity above the entity's largest id, in seq order.
     create_ok = ok_shape & is_create & F.col("_first")

@@ -99,3 +99,72 @@ def test_generated_log_matches_reference_sql(spark, folder, name):
     expected = duck_over(folder).execute(sql)
     assert [d[0] for d in expected.description] == got.columns
     assert rows_of(got.collect()) == rows_of(expected.fetchall())
+
+
+def test_whole_log_agrees_with_each_batch(spark, folder):
+    """Applying the whole log decides each request as its own batch job does, except where the
+    log-level rules differ: a request missing a field its op needs is ``invalid``, and an update
+    claiming a value that a create of the same log took is ``exists``."""
+    from pyspark.sql import functions as F
+
+    from contentlake.operators import catalog_log, changes as ops
+    from contentlake.sources.ingest import catalog_reason
+    from contentlake.sources.tables import Catalog
+
+    cat = Catalog.load(spark, folder)
+    log = read_table(spark, folder, "catalog_changes")
+    whole = {r.seq: (r.status, r.id) for r in catalog_log.apply_catalog_changes(cat, log).outcomes.collect()}
+    missing = {r.seq for r in log.where(catalog_reason().isNotNull()).select("seq").collect()}
+    clean = log.where(catalog_reason().isNull())
+    parts = {}
+    for result in (
+        ops.subject_create(cat.subject, clean), ops.subject_update(cat.subject, clean), ops.tag_create(cat.tag, clean),
+        ops.tag_rename(cat.tag, clean), ops.admin_create(cat.admin_account, clean), ops.admin_update(cat.admin_account, clean),
+    ):
+        parts.update({r.seq: (r.status, r.id) for r in result.outcomes.collect()})
+    for result in (ops.soft_delete(cat.subject, cat.tag, clean), ops.admin_soft_delete(cat.admin_account, clean),
+                   ops.topic_soft_delete(cat.topic, cat.topic_tag, clean)):
+        parts.update({r.seq: (r.status, r.id) for r in result.outcomes.collect()})
+    created = ops.subject_create(cat.subject, clean).outcomes.where(F.col("status") == "ok").select("seq")
+    created_slugs = {r.slug for r in clean.join(created, "seq").collect()}
+    created_tags = {r.name for r in clean.join(ops.tag_create(cat.tag, clean).outcomes.where(F.col("status") == "ok").select("seq"), "seq").collect()}
+    requests = {r.seq: r for r in log.dropDuplicates(["seq"]).collect()}
+    assert set(whole) == set(requests)
+    for seq, (status, id_) in whole.items():
+        r = requests[seq]
+        if seq in missing:
+            assert status == "invalid"
+            continue
+        expected_status, expected_id = parts[seq]
+        took = r.op == "update" and ((r.entity == "subject" and r.slug in created_slugs) or (r.entity == "tag" and r.name in created_tags))
+        if took and expected_status == "ok":
+            assert status == "exists"
+        else:
+            assert (status, id_) == (expected_status, None if expected_id is None else int(expected_id)), seq
+
+
+def test_whole_log_leaves_a_consistent_catalog(spark, folder):
+    from contentlake.operators import catalog_log, constraints
+    from contentlake.sources.tables import Catalog
+
+    cat = Catalog.load(spark, folder)
+    change = catalog_log.apply_catalog_changes(cat, read_table(spark, folder, "catalog_changes"))
+    after = cat.with_tables(**change.tables)
+    assert constraints.constraint_report(after).count() == 0
+
+
+def test_article_batches_leave_a_consistent_catalog(spark, folder):
+    from contentlake.operators import constraints
+    from contentlake.operators.articles import publish_topics, revise_topics
+    from contentlake.session import materialize
+    from contentlake.sources.schemas import CATALOG_TABLES
+    from contentlake.sources.tables import Catalog
+
+    cat = Catalog.load(spark, folder)
+    log = read_table(spark, folder, "topic_changes")
+    created = publish_topics(cat, log)
+    cat = Catalog(**{k: materialize(v) for k, v in cat.with_tables(**{k: v for k, v in created.tables.items() if k in CATALOG_TABLES}).tables().items()})
+    assert constraints.constraint_report(cat).count() == 0
+    revised = revise_topics(cat, log)
+    cat = cat.with_tables(**{k: v for k, v in revised.tables.items() if k in CATALOG_TABLES})
+    assert constraints.constraint_report(cat).count() == 0
