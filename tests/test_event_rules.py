@@ -219,3 +219,30 @@ def test_broken_links_give_the_first_reason(spark):
         ("s", "t-2"): ("deleted_article", 1), ("s", "t-3"): ("no_content", 1), ("d", "t-4"): ("deleted_series", 1),
         ("x", "t-1"): ("unknown_series", 1), ("s", "nope"): ("unknown_article", 2), (None, "t-1"): ("missing_part", 1),
     }
+
+
+def test_daily_stream_drops_exactly_the_too_late_views(spark):
+    from contentlake.streaming import views as view_stream
+
+    # A made-up view log: steady views, a few arriving 7 hours late, and a resent copy.
+    cat, _ = _hot_catalog(spark, {1: 1, 2: 1})
+    rows = []
+    for eid in range(1, 301):
+        ts = at(eid * 600)
+        if eid % 37 == 0:
+            ts = at(eid * 600 - 7 * 3600)
+        rows.append((eid, ts, "s", f"t-{1 + eid % 2}"))
+    rows.append(rows[100])
+    views = table(spark, "view_events", rows)
+    prior, late = None, set()
+    for eid, ts, _, _ in sorted(set(rows)):
+        if prior is not None and (prior - ts).total_seconds() > 6 * 3600:
+            late.add(eid)
+        prior = ts if prior is None else max(prior, ts)
+    tmp = tempfile.mkdtemp(prefix="late-")
+    src = _split_into_files(spark, views, "event_id", 3, f"{tmp}/views")
+    got = view_stream.daily_views_stream(spark, cat, src, f"{tmp}/state", files_per_batch=1)
+    dropped = {r.event_id for r in view_stream.dropped_views(spark, f"{tmp}/state").collect()}
+    assert dropped == late and len(late) > 0
+    kept = views.where(~F.col("event_id").isin(sorted(late)))
+    assert _rows(got) == _rows(events.daily_views(cat, kept))
