@@ -40,7 +40,7 @@ def _subsets(tags_col: str):
     )
 
 
-def related_topics(cat: Catalog, top: int = 5, max_subset_tags: int = 12) -> DataFrame:
+def related_topics(cat: Catalog, top: int = 5, max_subset_tags: int = 8) -> DataFrame:
     """``id, rank, related_id, shared``: up to ``top`` rows per article, most shared tags first."""
     sets = _tag_sets(cat)
     narrow = sets.where(F.size("tags") <= max_subset_tags)
