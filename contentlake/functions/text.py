@@ -85,10 +85,17 @@ def cookie_value(header: Column, name: str) -> Column:
 def dateline_text(epoch_seconds: Column, zone: str = SITE_TIME_ZONE) -> Column:
     """Epoch seconds as ``yyyy/MM/dd HH:mm:ss`` wall-clock text in ``zone``.
 
-    Independent of the session zone: the instant is shifted from UTC into ``zone`` and
-    formatted as a zone-less local time.
+    Independent of the session zone: the UTC wall-clock time is built from the epoch value by
+    arithmetic, shifted from UTC into ``zone``, and formatted as a zone-less local time.
     """
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_seconds(epoch_seconds).cast("timestamp_ntz"))
+    seconds = epoch_seconds.cast("long")
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    of_day = seconds - F.floor(seconds / 86400) * 86400
+    utc_wall = F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (of_day / 3600).cast("int"), ((of_day % 3600) / 60).cast("int"), (of_day % 60).cast("int"),
+    )
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     return F.date_format(local, "yyyy/MM/dd HH:mm:ss")
 
 
