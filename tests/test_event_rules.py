@@ -246,3 +246,27 @@ def test_daily_stream_drops_exactly_the_too_late_views(spark):
     assert dropped == late and len(late) > 0
     kept = views.where(~F.col("event_id").isin(sorted(late)))
     assert _rows(got) == _rows(events.daily_views(cat, kept))
+
+
+def test_redeem_stream_drops_requests_beyond_a_lifetime(spark):
+    from contentlake.streaming import redeem
+
+    # Made-up block tokens and requests: some requests are 25 minutes behind the log's progress.
+    blocks = table(spark, "hidden_blocks", [(f"k{i}", i, 0, "p", f"c{i}", at(i * 300)) for i in range(40)])
+    rows = []
+    for seq in range(1, 121):
+        ts = at(seq * 100 - (1500 if seq % 11 == 0 else 0))
+        rows.append((seq, ts, f"k{(seq // 3) % 40},k{(seq // 2) % 40}", seq % 7 != 0))
+    requests = table(spark, "redeem_requests", rows)
+    prior, late = None, set()
+    for seq, ts, _, _ in rows:
+        if prior is not None and (prior - ts).total_seconds() > 1200:
+            late.add(seq)
+        prior = ts if prior is None else max(prior, ts)
+    tmp = tempfile.mkdtemp(prefix="redeem-late-")
+    src = _split_into_files(spark, requests, "seq", 4, f"{tmp}/requests")
+    got = redeem.redeem_stream(spark, blocks, src, f"{tmp}/state", files_per_batch=1)
+    dropped = {r.seq for r in redeem.dropped_requests(spark, f"{tmp}/state").collect()}
+    assert dropped == late and len(late) > 0
+    kept = requests.where(~F.col("seq").isin(sorted(late)))
+    assert _rows(got) == _rows(redemption.redeem_blocks(kept, blocks))
