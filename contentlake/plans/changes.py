@@ -156,9 +156,3 @@ def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.snapshot_roundtrip(spark, Catalog.load(spark, tables_dir), fresh_dir(spark, "snapshot"))
-
-
-def related_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from contentlake.operators.related import related_topics as related
-
-    return related(Catalog.load(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contentlake.operators import approx, events, redemption, sessions
+from contentlake.operators import approx, events, redemption, related, sessions, site_reports
 from contentlake.session import fresh_dir, materialize
 from contentlake.sources.tables import Catalog, read_table, table_path
 
@@ -75,12 +75,13 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from contentlake.operators.site_reports import broken_links as report
-
-    return report(*_cat_views(spark, tables_dir))
+    return site_reports.broken_links(*_cat_views(spark, tables_dir))
 
 
 def author_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from contentlake.operators.site_reports import author_views as report
+    return site_reports.author_views(*_cat_views(spark, tables_dir))
+
 
-    return report(*_cat_views(spark, tables_dir))
+def related_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each published article, the five published articles sharing most live tags."""
+    return related.related_topics(Catalog.load(spark, tables_dir))
