@@ -35,12 +35,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
-    Only when no checkpoint folder is configured (a laptop or a test run) is a new local folder
-    created and registered with ``setCheckpointDir`` (the setting itself cannot change on a
-    running session).
+    Only when no checkpoint folder is configured and the session runs in local mode (a laptop or
+    a test run) is a new local folder created and registered with ``setCheckpointDir`` (the
+    setting itself cannot change on a running session); on a cluster the setting is required.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contentlake-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
