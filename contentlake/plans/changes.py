@@ -47,51 +47,61 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subject_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create series from the back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "subject_create", changes.subject_create(cat.subject, log))
 
 
 def subject_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update series from the back-office log, refusing slugs held by others."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "subject_update", changes.subject_update(cat.subject, log))
 
 
 def tag_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create tags from the back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "tag_create", changes.tag_create(cat.tag, log))
 
 
 def tag_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rename tags from the back-office log, refusing names held by others."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "tag_rename", changes.tag_rename(cat.tag, log))
 
 
 def admin_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create non-system accounts from the back-office log."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "admin_create", changes.admin_create(cat.admin_account, log))
 
 
 def admin_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace password hashes from the back-office log."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "admin_update", changes.admin_update(cat.admin_account, log))
 
 
 def soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete or restore series and tags, without cascading to articles."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "soft_delete", changes.soft_delete(cat.subject, cat.tag, log))
 
 
 def admin_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete or restore accounts, skipping system accounts."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "admin_soft_delete", changes.admin_soft_delete(cat.admin_account, log))
 
 
 def topic_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete or restore articles together with all their links."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "topic_soft_delete", changes.topic_soft_delete(cat.topic, cat.topic_tag, log))
 
 
 def apply_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
     return _finish(spark, "apply_catalog_changes", catalog_log.apply_catalog_changes(cat, log))
 
@@ -113,11 +123,13 @@ def tag_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_tag_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link table with links named in update requests added."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
     return articles.topic_tag_link(cat, log)
 
 
 def topic_tag_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link table with each updated article's links replaced."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
     change = articles.topic_tag_replace(cat, log)
     folder = _write_tables(spark, "topic_tag_replace", change.tables)
@@ -125,11 +137,13 @@ def topic_tag_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the article create requests; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
     return _finish(spark, "publish_topics", articles.publish_topics(cat, log))
 
 
 def revise_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the article update requests; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
     return _finish(spark, "revise_topics", articles.revise_topics(cat, log))
 
@@ -151,8 +165,10 @@ def quarantine_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of the catalog's keys, references, not-null rules and lengths."""
     return constraints.constraint_report(Catalog.load(spark, tables_dir))
 
 
 def snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the catalog to a fresh folder, restore it and compare."""
     return snapshot.snapshot_roundtrip(spark, Catalog.load(spark, tables_dir), fresh_dir(spark, "snapshot"))

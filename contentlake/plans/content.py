@@ -18,10 +18,12 @@ DEFAULT_ISSUED_AT = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
 
 def extract_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph and preformatted block of every stored page, in order."""
     return content.extract_blocks(read_table(spark, tables_dir, "topic_content"))
 
 
 def sample_blocks(spark: SparkSession, tables_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
+    """The blocks each page hides, chosen reproducibly from a seed."""
     return content.sample_blocks(read_table(spark, tables_dir, "topic_content"), seed)
 
 

@@ -14,20 +14,24 @@ from contentlake.streaming import redeem, sessions, views
 
 
 def hit_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Hit counters maintained from the view log read as a stream."""
     return views.hit_stream(spark, Catalog.load(spark, tables_dir), table_path(tables_dir, "view_events"), state or fresh_dir(spark, "hit_stream"))
 
 
 def daily_views_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Daily views from the view log read as a stream, days finalized after an allowance."""
     return views.daily_views_stream(
         spark, Catalog.load(spark, tables_dir), table_path(tables_dir, "view_events"), state or fresh_dir(spark, "daily_views_stream")
     )
 
 
 def redeem_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Block redemption served from the request log read as a stream."""
     return redeem.redeem_stream(
         spark, read_table(spark, tables_dir, "hidden_blocks"), table_path(tables_dir, "redeem_requests"), state or fresh_dir(spark, "redeem_stream")
     )
 
 
 def session_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Session audit of the access log read as a stream."""
     return sessions.session_stream(spark, table_path(tables_dir, "admin_requests"), state or fresh_dir(spark, "session_stream"))
