@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import line_dedup, quality_rules, url_filter
+from contentlake.llm import line_dedup, quality_rules, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -54,3 +54,9 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoffs = quality_rules.choose_cutoffs(measured, _table(spark, tables_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return quality_rules.judge(measured, cutoffs).select("doc_id", *[f"measures.{c}" for c in counts], "kept")
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near-duplicates."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
