@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import line_dedup, quality_rules, simhash, url_filter
+from contentlake.llm import decontaminate, line_dedup, quality_rules, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -60,3 +60,13 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items every document contains, and how many of its words they cover."""
+    found = decontaminate.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        _digest(ids).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
