@@ -55,11 +55,12 @@ def keep_bitmaps(
         lines.withColumn("first_in_doc", (F.row_number().over(in_order) == 1) | ~same_doc), "line-keys"
     )
 
-    repeated = (
+    repeated = materialize(
         streamed.where("first_in_doc")
         .groupBy("key_a", "key_b")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
+        .where(F.col("n_docs") >= min_docs),
+        "repeated-lines",  # a table of its own, so that Spark can split the join at a key of many rows
     )
     dropped = (
         streamed.join(repeated, ["key_a", "key_b"])

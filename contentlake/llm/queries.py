@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import decontaminate, line_dedup, quality_rules, simhash, url_filter
+from contentlake.llm import decontaminate, line_dedup, quality_rules, sentencepiece_codec, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -70,3 +72,17 @@ def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         _digest(ids).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def code_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text that they decode to, as digests.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names by default.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = sentencepiece_codec.encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_path)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"), "n_corrected",
+    )
