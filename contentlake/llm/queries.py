@@ -80,7 +80,7 @@ def code_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = N
     The vocabulary is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names by default.
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = sentencepiece_codec.encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_path)
+    coded = sentencepiece_codec.encode_and_decode(_table(spark, tables_dir, "documents"), model_path)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

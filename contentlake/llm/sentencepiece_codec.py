@@ -11,36 +11,60 @@ new as well. Where the two differ the library's ids are used, and the document's
 counts such chunks.
 
 Defined cases: a null text is encoded like an empty one, to no ids; texts of any length are encoded
-whole; repeated rows give repeated results; an empty table gives an empty result; columns of the
-table named like the results are replaced.
+whole; repeated rows give repeated results; an empty table gives an empty result; other columns are
+ignored.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import inf
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 #: Chunks that a worker remembers, in two halves: the older one is dropped when the newer is full.
-CACHED_CHUNKS = 600_000
-#: Characters encoded at a time within an Arrow batch.
-BLOCK_CHARS = 4_000_000
-
+CACHED_CHUNKS = 500_000
+#: Bytes of text encoded at a time within an Arrow batch.
+BLOCK_BYTES = 2_000_000
 #: Characters up to which a chunk's agenda is a list.
 SHORT = 64
 
 SPACE = "▁"
 
 
+class Chunks(dict):
+    """The ids of chunks, encoded when first asked for. Holds about ``CACHED_CHUNKS``."""
+
+    def __init__(self, merge: Callable[[str], list[int]]):
+        super().__init__()
+        self.merge, self.older, self.new = merge, {}, []
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = tuple(self.merge(chunk))
+            self.new.append(chunk)
+        self[chunk] = ids
+        return ids
+
+    def take_new(self) -> list[str]:
+        """The chunks encoded since the last call. Drops the older half when the newer is full."""
+        new, self.new = self.new, []
+        if len(self) > CACHED_CHUNKS // 2:
+            self.older = dict(self)
+            self.clear()
+        return new
+
+
 class Agenda:
     """Merges symbols by the scores of a vocabulary's pieces."""
 
@@ -54,19 +78,17 @@ class Agenda:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
         self.chunks = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known = Chunks(self.merge)
         self.corrected: set[str] = set()
 
     def merge(self, chunk: str) -> list[int]:
         """The ids of one chunk."""
-        out = []
-        for symbol in self._merge_short(chunk) if len(chunk) <= SHORT else self._merge_long(chunk):
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out.extend(self.bytes[b] for b in symbol.encode())
-        return out
+        symbols = self._merge_short(chunk) if len(chunk) <= SHORT else self._merge_long(chunk)
+        try:
+            return [self.ids[symbol] for symbol in symbols]
+        except KeyError:
+            spelled = ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()] for s in symbols)
+            return [*chain.from_iterable(spelled)]
 
     def _merge_short(self, chunk: str) -> list[str]:
         """Keeps the agenda as a list in text order: for a word, finding its minimum beats a heap."""
@@ -105,29 +127,24 @@ class Agenda:
                 heappush(agenda, (costs[joined], previous, left, joined))
         return [symbol for symbol in symbols if symbol]
 
-    def learn(self, chunks: Iterable[str]) -> None:
-        """Encodes chunks by both ways and remembers the ids."""
-        if len(self.recent) > CACHED_CHUNKS // 2:
-            self.older, self.recent = self.recent, {}
-        chunks = list(chunks)
-        # the library puts a space mark before every text, and drops it where nothing follows
-        theirs = self.library.encode([chunk[1:].replace(SPACE, " ") for chunk in chunks], num_threads=1)
-        for chunk, expected in zip(chunks, theirs):
-            ids = self.merge(chunk)
-            if ids != expected and len(chunk) > 1 and chunk[0] == SPACE:
-                self.corrected.add(chunk)
-                ids = expected
-            self.recent[chunk] = tuple(ids)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], int]]:
+    def encode(self, texts: list[str]) -> list[tuple[list[int], int]]:
         """Each text's ids, and how many of its chunks the library corrected."""
         split = [self.chunks(normal) for normal in self.library.normalize(texts)]
-        distinct = set().union(*split)
-        known = {chunk: half[chunk] for half in (self.older, self.recent) for chunk in distinct & half.keys()}
-        self.learn(distinct - known.keys())
-        self.recent.update(known)
-        for chunks in split:
-            yield list(chain.from_iterable(map(self.recent.__getitem__, chunks))), len(self.corrected.intersection(chunks)) if self.corrected else 0
+        coded = [[*chain.from_iterable(map(self.known.__getitem__, chunks))] for chunks in split]
+        if self._check(self.known.take_new()):
+            coded = [[*chain.from_iterable(map(self.known.__getitem__, chunks))] for chunks in split]
+        fixed = [len(self.corrected.intersection(chunks)) for chunks in split] if self.corrected else [0] * len(split)
+        return list(zip(coded, fixed))
+
+    def _check(self, chunks: list[str]) -> bool:
+        """Compares the ids of chunks with the library's, which replace them where they differ."""
+        # the library puts a space mark before every text, but for empty ones
+        chunks = [chunk for chunk in chunks if len(chunk) > 1 and chunk[0] == SPACE]
+        expected = self.library.encode([chunk[1:].replace(SPACE, " ") for chunk in chunks], num_threads=1)
+        wrong = {chunk: tuple(ids) for chunk, ids in zip(chunks, expected) if self.known[chunk] != tuple(ids)}
+        self.known.update(wrong)
+        self.corrected.update(wrong)
+        return bool(wrong)
 
 
 @lru_cache(maxsize=1)
@@ -136,35 +153,34 @@ def _agenda(model: bytes) -> Agenda:
     return Agenda(model)
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about ``BLOCK_CHARS`` characters."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the text that they decode to (``decoded``), and ``n_corrected``.
+def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, decoded, n_corrected) for every row: its piece ids and the text they decode to.
 
     The driver reads the vocabulary file and sends it (under 1 MB) along with the tasks.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-
-    @F.pandas_udf("ids array<int>, decoded string, n_corrected int")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        agenda, rows = _agenda(model), []
-        for block in _blocks([text or "" for text in texts]):
-            for ids, corrected in agenda.encode(block):
-                rows.append((np.array(ids, np.int32), agenda.library.decode(ids), corrected))
-        return pd.DataFrame(rows, columns=["ids", "decoded", "n_corrected"])
-
-    return docs.withColumn("_coded", code(text_col)).select(
-        *[c for c in docs.columns if c not in ("ids", "decoded", "n_corrected")], "_coded.*"
-    )
+    slim = docs.select(id_col, text_col)
+    schema = StructType([slim.schema[id_col], *StructType.fromDDL("ids array<int>, decoded string, n_corrected int")])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        agenda = _agenda(model)
+        for batch in batches:
+            for block in _blocks(batch):
+                coded = agenda.encode([text or "" for text in block.column(1).to_pylist()])
+                ids = pa.array([np.array(ids, np.int32) for ids, _ in coded], pa.list_(pa.int32()))
+                decoded = pa.array(agenda.library.decode([ids for ids, _ in coded]), pa.string())
+                fixed = pa.array([n for _, n in coded], pa.int32())
+                yield pa.RecordBatch.from_arrays([block.column(0), ids, decoded, fixed], schema.names)
+
+    return slim.mapInArrow(code, schema)
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of rows with about ``BLOCK_BYTES`` of text, so that results stay small."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(size):
+        end = max(start + 1, np.searchsorted(size, (size[start - 1] if start else 0) + BLOCK_BYTES))
+        yield batch.slice(start, end - start)
+        start = end
