@@ -107,3 +107,23 @@ def format_conversations(
     )
     gathered = turns.groupBy(F.col(id_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return gathered.select("conv_id", render("turns.role", "turns.text").alias("out")).select("conv_id", "out.*")
+
+
+def read_outputs(formatted: DataFrame) -> DataFrame:
+    """(conv_id, n_turns, turns, loss) read back from outputs of the ``tagged`` template.
+
+    ``turns`` holds role and text of every turn on lines of their own; ``loss`` joins the texts
+    under the loss mask.
+    """
+
+    @F.pandas_udf("n_turns long, turns string, loss string")
+    def read(outputs: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = []
+        for output, start, end in zip(outputs, starts, ends):
+            turns = read_back(output)
+            loss = "".join(unescape(output[a:b]) for a, b in zip(start, end))
+            rows.append((len(turns), "".join(f"{role}\n{text}\n" for role, text in turns), loss))
+        return pd.DataFrame(rows, columns=["n_turns", "turns", "loss"])
+
+    out = read("formatted", "loss_mask.start", "loss_mask.end")
+    return formatted.select("conv_id", "formatted", out.alias("read")).select("conv_id", "formatted", "read.*")

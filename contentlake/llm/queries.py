@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import decontaminate, line_dedup, quality_rules, sentencepiece_codec, simhash, url_filter
+from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, quality_rules, sentencepiece_codec, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -86,3 +86,19 @@ def code_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = N
         _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _digest(F.col("decoded")).alias("decoded_sha256"), "n_corrected",
     )
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    texts = html_extract.extract(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and trained texts, read back from the formatted string."""
+    read = chat_format.read_outputs(chat_format.format_conversations(turns))
+    return read.select(
+        "conv_id", "n_turns", _digest(F.col("turns")).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), _digest(F.col("loss")).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
