@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 #: Chunks that a worker remembers, in two halves: the older one is dropped when the newer is full.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_200_000
 #: Bytes of text encoded at a time within an Arrow batch.
 BLOCK_BYTES = 2_000_000
 #: Characters up to which a chunk's agenda is a list.
