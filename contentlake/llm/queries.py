@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, quality_rules, sentencepiece_codec, simhash, url_filter
+from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, pii, quality_rules, sentencepiece_codec, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -102,3 +102,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.char_length("loss").cast("long").alias("loss_chars"), _digest(F.col("loss")).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts and digest of the strict formats, and all spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *map(count, pii.KINDS), _digest(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))
