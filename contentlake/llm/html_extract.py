@@ -9,7 +9,8 @@ whose class or id names an advert, a notice, a sidebar or reader comments are le
 
 All pages take part in learning; what is gathered per host is one reference page and counts per node,
 so a host with a third of all pages is spread over many tasks. The reference pages are broadcast up
-to ``MAX_BROADCAST_CHARS`` characters and joined by host beyond.
+to ``MAX_BROADCAST_CHARS`` characters, the templates up to ``MAX_BROADCAST_HOSTS`` hosts, and both are
+joined by host beyond.
 
 Defined cases: null or empty pages have an empty text; broken markup is read as far as it goes, and a
 tag cut off at the end is dropped; a page alone on its host, or without a URL, has no template to learn
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from contentlake.llm.url_filter import host_and_path
 from contentlake.session import materialize
 
-MAX_BROADCAST_CHARS = 32_000_000
+MAX_BROADCAST_CHARS, MAX_BROADCAST_HOSTS = 32_000_000, 100_000
 #: Pages with different articles that a block must recur in, and their least share.
 MIN_PAGES, MIN_SHARE = 3, 0.8
 #: Elements nested deeper hang on the element at this depth.
@@ -204,12 +205,15 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     articles = aligned.where("host is not null").groupBy("host", "article").agg(F.count("*").alias("copies"))
     n_articles = articles.groupBy("host").agg(F.count("*").alias("n_articles"))
-    recurring = (
+    recurring = materialize(
         aligned.select("host", "article", F.explode("blocks.slot").alias("slot")).where("host is not null and slot >= 0").distinct()
         .groupBy("host", "slot").agg(F.count("*").alias("n"))
         .join(n_articles, "host").where((F.col("n") >= MIN_PAGES) & (F.col("n") >= MIN_SHARE * F.col("n_articles")))
-        .groupBy("host").agg(F.collect_set("slot").alias("template"))
+        .groupBy("host").agg(F.collect_set("slot").alias("template")),
+        "templates",
     )
+    if recurring.count() <= MAX_BROADCAST_HOSTS:
+        recurring = F.broadcast(recurring)
     content = F.filter("blocks", lambda b: ~b["excluded"] & ~F.coalesce(F.array_contains("template", b["slot"]), F.lit(False)))
     return aligned.join(recurring, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text")
