@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,9 +49,16 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
+@lru_cache(maxsize=4096)
+def _block(turn: Turn) -> str:
+    """One turn between control strings; remembered, since growing prefixes repeat it."""
+    role, text = turn
+    return f"{OPEN}{escape(role)}\n{escape(text)}{CLOSE}\n"
+
+
 def tagged(turns: Sequence[Turn]) -> str:
     """One block per turn: the role, a line break, and the text, between control strings."""
-    return "".join(f"{OPEN}{escape(role)}\n{escape(text)}{CLOSE}\n" for role, text in turns)
+    return "".join(map(_block, turns))
 
 
 def read_back(formatted: str) -> list[Turn]:
@@ -65,11 +73,11 @@ def locate(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[i
     """
     shown, spans = template([]), []
     for i, (role, _) in enumerate(turns):
-        before, probes = turns[:i], [template([*turns[:i], (role, mark)]) for mark in "ab"]
-        output = template([*before, turns[i]])
+        output = template(turns[: i + 1])
         if not output.startswith(shown):
             return template(turns), None
-        start = len(os.path.commonprefix(probes))
+        probes = [template([*turns[:i], (role, mark)])[len(shown) :] for mark in "ab"]
+        start = len(shown) + len(os.path.commonprefix(probes))
         tail = len(os.path.commonprefix([probe[::-1] for probe in probes]))
         spans.append((len(shown), len(output), start, len(output) - tail))
         shown = output
