@@ -87,7 +87,7 @@ def find_passages(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10,
 ) -> DataFrame:
-    """(doc_id, n_words, n_hit, spans, item_ids) for every document.
+    """(doc_id, text_hash, n_words, n_hit, spans, item_ids) for every document.
 
     ``spans`` are the word ranges that items cover, as structs (start, end) with the end exclusive.
     """
@@ -115,10 +115,10 @@ def find_passages(
         )
     found = found.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    checked = keyed.join(found, same, "left").select("doc_id", "items", _extend(window)("text", "items.item_text").alias("hit"))
+    checked = keyed.join(found, same, "left").select("doc_id", "text_hash", "items", _extend(window)("text", "items.item_text").alias("hit"))
     hit_ids = F.filter("items.item_id", lambda _, i: F.array_contains("hit.items", i))
     return checked.select(
-        "doc_id", "hit.n_words", "hit.n_hit", F.arrays_zip("hit.start", "hit.end").alias("spans"),
+        "doc_id", "text_hash", "hit.n_words", "hit.n_hit", F.arrays_zip("hit.start", "hit.end").alias("spans"),
         F.coalesce(F.array_distinct(hit_ids), F.array()).alias("item_ids"),
     )
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, pii, quality_rules, sentencepiece_codec, simhash, url_filter
+from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, lm_score, pii, quality_rules, sentencepiece_codec, simhash, url_filter
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict) and host words that mark unwanted sites.
@@ -115,3 +115,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *map(count, pii.KINDS), _digest(listed("base")).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expected every document's characters are, given the rest of the corpus."""
+    return lm_score.score(_table(spark, tables_dir, "documents"))
