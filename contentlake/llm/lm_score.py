@@ -19,12 +19,15 @@ themselves and all counted; an empty table gives an empty result; other columns
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from contentlake.llm.batches import text_blocks
 from contentlake.session import materialize
 
 MAX_BROADCAST_GRAMS = 1_000_000
@@ -34,25 +37,30 @@ BACKOFF, MIN_COUNT = 0.4, 3
 _ORDER = 4  # four 16-bit characters fill a BIGINT exactly
 
 
-def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct sequences of four characters that end at each character, and their counts."""
+def grams(text: str | None) -> np.ndarray:
+    """The sequence of four characters that ends at each character."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     codes = np.concatenate([np.zeros(_ORDER - 1, np.uint64), np.where(codes > 0xFFFF, np.uint64(0xFFFD), codes)])
     n = len(codes) - _ORDER + 1
     keys = codes[:n] << np.uint64(48) | codes[1 : n + 1] << np.uint64(32) | codes[2 : n + 2] << np.uint64(16) | codes[3 : n + 3]
-    distinct, counts = np.unique(keys, return_counts=True)
-    return distinct.view(np.int64), counts.astype(np.int32)
+    return keys.view(np.int64)
 
 
-def _exploded(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with a row for each distinct sequence (gram) of a text and its number (n)."""
+def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, n) over runs of texts: a first sum before the shuffle."""
+    for block in text_blocks(batches, 0):
+        distinct, n = np.unique(np.concatenate([grams(text) for text in block.column(0).to_pylist()]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], ["gram", "n"])
 
-    @F.pandas_udf("gram array<long>, n array<int>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([grams(text) for text in texts], columns=["gram", "n"])
 
-    kept = [c for c in docs.columns if c != text_col]
-    return docs.withColumn("_grams", of(text_col)).select(*kept, F.inline_outer(F.arrays_zip("_grams.gram", "_grams.n")))
+def _count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's other columns, once per distinct gram of its text (the last column), with its number."""
+    for block in text_blocks(batches, -1):
+        counted = [np.unique(grams(text), return_counts=True) if text else ([0], [0]) for text in block.column(-1).to_pylist()]
+        row = np.repeat(np.arange(len(counted)), [len(distinct) for distinct, _ in counted])
+        columns = [column.take(pa.array(row)) for column in block.columns[:-1]]
+        found = [pa.array(np.concatenate(part).astype(np.int64)) for part in zip(*counted)]
+        yield pa.RecordBatch.from_arrays([*columns, *found], [*block.schema.names[:-1], "gram", "n"])
 
 
 def gram_table(docs: DataFrame, text_col: str = "text", backoff: float = BACKOFF, min_count: int = MIN_COUNT) -> DataFrame:
@@ -61,7 +69,7 @@ def gram_table(docs: DataFrame, text_col: str = "text", backoff: float = BACKOFF
     ``shorter`` is the logarithmic score of its last character by shorter contexts.
     """
     counts = materialize(
-        _exploded(docs.select(text_col), text_col).where("gram is not null").groupBy("gram").agg(F.sum("n").alias("count")),
+        docs.select(text_col).mapInArrow(_count_all, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("count")),
         "gram-counts",
     )
     total = counts.agg(F.sum("count")).first()[0] or 1
@@ -98,12 +106,13 @@ def score(
     table = materialize(gram_table(docs, text_col, backoff, min_count), "gram-scores")
     if table.count() <= MAX_BROADCAST_GRAMS:
         table = F.broadcast(table)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
     others = F.col("count") - F.col("n")  # a document's own text is no evidence for it
     one = F.when(others >= min_count, F.log(others / F.col("context_count"))).otherwise(math.log(backoff) + F.col("shorter"))
+    exploded = rows.mapInArrow(_count_each, StructType([*rows.schema.fields[:-1], *StructType.fromDDL("gram long, n long")]))
     summed = (
-        _exploded(rows, "_text").join(table, "gram", "left").groupBy("_row", "doc_id")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_chars"), F.coalesce(F.sum(F.col("n") * one), F.lit(0.0)).alias("log_score"))
+        exploded.join(table, "gram", "left").groupBy("_row", "doc_id")
+        .agg(F.sum("n").alias("n_chars"), F.coalesce(F.sum(F.col("n") * one), F.lit(0.0)).alias("log_score"))
     )
     mean = F.when(F.col("n_chars") > 0, F.col("log_score") / F.col("n_chars"))
     return summed.select("doc_id", "n_chars", "log_score", mean.alias("mean_score"))

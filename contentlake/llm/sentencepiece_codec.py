@@ -26,15 +26,14 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from contentlake.llm.batches import text_blocks
+
 #: Chunks that a worker remembers, in two halves: the older one is dropped when the newer is full.
 CACHED_CHUNKS = 1_200_000
-#: Bytes of text encoded at a time within an Arrow batch.
-BLOCK_BYTES = 2_000_000
 #: Characters up to which a chunk's agenda is a list.
 SHORT = 64
 
@@ -165,22 +164,11 @@ def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         agenda = _agenda(model)
-        for batch in batches:
-            for block in _blocks(batch):
-                coded = agenda.encode([text or "" for text in block.column(1).to_pylist()])
-                ids = pa.array([np.array(ids, np.int32) for ids, _ in coded], pa.list_(pa.int32()))
-                decoded = pa.array(agenda.library.decode([ids for ids, _ in coded]), pa.string())
-                fixed = pa.array([n for _, n in coded], pa.int32())
-                yield pa.RecordBatch.from_arrays([block.column(0), ids, decoded, fixed], schema.names)
+        for block in text_blocks(batches, 1):
+            coded = agenda.encode([text or "" for text in block.column(1).to_pylist()])
+            ids = pa.array([np.array(ids, np.int32) for ids, _ in coded], pa.list_(pa.int32()))
+            decoded = pa.array(agenda.library.decode([ids for ids, _ in coded]), pa.string())
+            fixed = pa.array([n for _, n in coded], pa.int32())
+            yield pa.RecordBatch.from_arrays([block.column(0), ids, decoded, fixed], schema.names)
 
     return slim.mapInArrow(code, schema)
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows with about ``BLOCK_BYTES`` of text, so that results stay small."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(size):
-        end = max(start + 1, np.searchsorted(size, (size[start - 1] if start else 0) + BLOCK_BYTES))
-        yield batch.slice(start, end - start)
-        start = end
