@@ -3,8 +3,8 @@
 Pages of one host share a template. Every page's tree of blocks is aligned with one reference page of
 its host by simple tree matching: two nodes match if their tags agree, and their children are paired
 in order so that most nodes match. Blocks whose text equals the matched one in most of the host's
-pages are template; slots whose text varies hold content. Copies of one article count once, so that
-they don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
+pages are template; slots whose text varies hold content. Pages with the same longest text of
+their own count once, so that copies of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
 whose class or id names an advert, a notice, a sidebar or reader comments are left out as well.
 
 All pages take part in learning; what is gathered per host is one reference page and counts per node,
@@ -195,8 +195,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         return pd.Series(rows, dtype=object)
 
     joined = pages.join(F.broadcast(references) if small else references, "host", "left")
-    shown = F.filter("blocks", lambda b: ~b["excluded"])
-    longest = F.array_max(F.transform(shown, lambda b: F.struct(F.length(b["text"]), b["text"])))
+    own = F.filter("blocks", lambda b: ~b["excluded"] & (b["slot"] < 0))
+    longest = F.array_max(F.transform(own, lambda b: F.struct(F.length(b["text"]), b["text"])))
     aligned = materialize(
         joined.select("page_id", "url", "host", read("html", "reference").alias("blocks"))
         .withColumn("article", F.xxhash64(longest)),

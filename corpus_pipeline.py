@@ -52,7 +52,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of every group of near-duplicates, the document with the smallest id."""
     kept = simhash.near_duplicates(docs).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    packed = _packed(docs, "doc_id", "text")
+    single = packed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _unpacked(single, docs, "doc_id", "text")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     leaks = materialize(found.where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")), "leaks")
     if leaks.count() <= MAX_BROADCAST_REJECTS:
         leaks = F.broadcast(leaks)
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    leaked = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return _unpacked(_packed(docs, "doc_id", "text").join(leaks, leaked, "left_anti"), docs, "doc_id", "text")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
