@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,20 @@ def like_pattern(keyword: str) -> str:
 
 def matches(col: Column, keyword: str, ignore_case: bool = False) -> Column:
     """``col`` matches the search keyword (see :func:`like_pattern`)."""
-    pattern = F.lit(like_pattern(keyword))
+    pattern = like_pattern(keyword)
     if ignore_case:
-        return F.ilike(col, pattern, F.lit("\\"))
-    return F.like(col, pattern, F.lit("\\"))
+        return F.rlike(col, F.lit(_folded_regex(pattern)))
+    return F.like(col, F.lit(pattern), F.lit("\\"))
+
+
+def _folded_regex(pattern: str) -> str:
+    """A LIKE pattern as a regular expression that compares letters by Unicode simple case folding.
+
+    ILIKE lower-cases whole strings, which changes a Greek sigma at the end of a word.
+    """
+    wildcards = {"%": ".*", "_": "."}
+    pieces = re.findall(r"\\.|.", pattern, re.DOTALL)
+    return r"(?siu)\A" + "".join(wildcards.get(piece, rf"\x{{{ord(piece[-1]):x}}}") for piece in pieces) + r"\z"
 
 
 def tag_pieces(df: DataFrame, tags_col: str = "tags", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -106,7 +118,7 @@ def within_limit(col: Column, limit: int) -> Column:
 
 def is_plain_int(col: Column) -> Column:
     """One or more ASCII digits whose value fits a 32-bit signed integer."""
-    digits = col.rlike("^[0-9]+$")
+    digits = col.rlike(r"^[0-9]+\z")  # $ would also match before a final line break
     stripped = F.regexp_replace(col, "^0+(?=[0-9])", "")
     fits = (F.length(stripped) < 10) | ((F.length(stripped) == 10) & (stripped <= F.lit("2147483647")))
     return F.coalesce(digits & fits, F.lit(False))

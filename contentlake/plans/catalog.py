@@ -108,8 +108,9 @@ def topics_by_tag(spark: SparkSession, tables_dir: str, name: str = "async", pag
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the manifest, store it partitioned by kind, and return the stored rows."""
     folder = fresh_dir(spark, "page_manifest")
-    listings.write_page_manifest(listings.page_manifest(_cat(spark, tables_dir)), folder)
-    stored = spark.read.parquet(folder)
+    manifest = listings.page_manifest(_cat(spark, tables_dir))
+    listings.write_page_manifest(manifest, folder)
+    stored = spark.read.schema(manifest.schema).parquet(folder)  # no file tells the schema if nothing is published
     return stored.select("kind", "group_name", "id", "page", "pos", "total_records", "total_pages")
 
 

@@ -3,6 +3,9 @@ fresh folder, and returns the per-request outcomes."""
 
 from __future__ import annotations
 
+import json
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from contentlake.operators.batches import distinct_requests, next_ids
 from contentlake.operators.content import render_corpus
 from contentlake.session import fresh_dir, work_root
 from contentlake.sources import ingest, snapshot
-from contentlake.sources.tables import Catalog, read_table, switch_readers, table_path
+from contentlake.sources.schemas import CATALOG_TABLES
+from contentlake.sources.tables import Catalog, current_locations, read_table, switch_readers, table_path
 
 
 def _inputs(spark: SparkSession, tables_dir: str, log: str) -> tuple[Catalog, DataFrame]:
@@ -28,14 +32,22 @@ def _write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame])
     return folder
 
 
-def _finish(spark: SparkSession, label: str, change: changes.Change) -> DataFrame:
-    """Write outcomes and changed tables to a fresh folder, then switch readers to it.
+def catalog_store(spark: SparkSession, tables_dir: str) -> str:
+    """Where readers of the catalog in ``tables_dir`` find out which tables are current."""
+    return f"{work_root(spark)}/catalog-store/{md5(tables_dir.encode()).hexdigest()}"
+
+
+def _finish(spark: SparkSession, tables_dir: str, label: str, change: changes.Change) -> DataFrame:
+    """Write outcomes and changed tables to a fresh folder, then switch readers to them.
 
-    Readers of the ``<work>/catalog-store`` follow its ``CURRENT`` pointer, which moves only
-    after every table of the change has been written.
+    Readers use :meth:`Catalog.load_current`. They see all tables of a change at once, and tables
+    that it left alone where they were before.
     """
     folder = _write_tables(spark, label, {**change.tables, "outcomes": change.outcomes})
-    switch_readers(spark, f"{work_root(spark)}/catalog-store", folder)
+    store = catalog_store(spark, tables_dir)
+    before = {name: tables_dir for name in CATALOG_TABLES} | current_locations(spark, store)
+    changed = {name: folder for name in change.tables if name in CATALOG_TABLES}
+    switch_readers(spark, store, json.dumps(before | changed))
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
@@ -49,61 +61,61 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subject_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create series from the back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "subject_create", changes.subject_create(cat.subject, log))
+    return _finish(spark, tables_dir, "subject_create", changes.subject_create(cat.subject, log))
 
 
 def subject_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update series from the back-office log, refusing slugs held by others."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "subject_update", changes.subject_update(cat.subject, log))
+    return _finish(spark, tables_dir, "subject_update", changes.subject_update(cat.subject, log))
 
 
 def tag_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create tags from the back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "tag_create", changes.tag_create(cat.tag, log))
+    return _finish(spark, tables_dir, "tag_create", changes.tag_create(cat.tag, log))
 
 
 def tag_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rename tags from the back-office log, refusing names held by others."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "tag_rename", changes.tag_rename(cat.tag, log))
+    return _finish(spark, tables_dir, "tag_rename", changes.tag_rename(cat.tag, log))
 
 
 def admin_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create non-system accounts from the back-office log."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "admin_create", changes.admin_create(cat.admin_account, log))
+    return _finish(spark, tables_dir, "admin_create", changes.admin_create(cat.admin_account, log))
 
 
 def admin_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace password hashes from the back-office log."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "admin_update", changes.admin_update(cat.admin_account, log))
+    return _finish(spark, tables_dir, "admin_update", changes.admin_update(cat.admin_account, log))
 
 
 def soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete or restore series and tags, without cascading to articles."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "soft_delete", changes.soft_delete(cat.subject, cat.tag, log))
+    return _finish(spark, tables_dir, "soft_delete", changes.soft_delete(cat.subject, cat.tag, log))
 
 
 def admin_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete or restore accounts, skipping system accounts."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "admin_soft_delete", changes.admin_soft_delete(cat.admin_account, log))
+    return _finish(spark, tables_dir, "admin_soft_delete", changes.admin_soft_delete(cat.admin_account, log))
 
 
 def topic_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete or restore articles together with all their links."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "topic_soft_delete", changes.topic_soft_delete(cat.topic, cat.topic_tag, log))
+    return _finish(spark, tables_dir, "topic_soft_delete", changes.topic_soft_delete(cat.topic, cat.topic_tag, log))
 
 
 def apply_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the whole back-office log; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, "apply_catalog_changes", catalog_log.apply_catalog_changes(cat, log))
+    return _finish(spark, tables_dir, "apply_catalog_changes", catalog_log.apply_catalog_changes(cat, log))
 
 
 def content_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,13 +151,13 @@ def topic_tag_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the article create requests; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
-    return _finish(spark, "publish_topics", articles.publish_topics(cat, log))
+    return _finish(spark, tables_dir, "publish_topics", articles.publish_topics(cat, log))
 
 
 def revise_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the article update requests; one outcome per request."""
     cat, log = _inputs(spark, tables_dir, "topic_changes")
-    return _finish(spark, "revise_topics", articles.revise_topics(cat, log))
+    return _finish(spark, tables_dir, "revise_topics", articles.revise_topics(cat, log))
 
 
 def change_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ class Catalog:
     def load(cls, spark: SparkSession, folder: str) -> "Catalog":
         return cls(**{name: read_table(spark, folder, name) for name in CATALOG_TABLES})
 
+    @classmethod
+    def load_current(cls, spark: SparkSession, store: str) -> "Catalog":
+        """The catalog that readers of ``store`` are switched to."""
+        locations = current_locations(spark, store)
+        return cls(**{name: read_table(spark, locations[name], name) for name in CATALOG_TABLES})
+
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
@@ -52,6 +59,8 @@ POINTERS = "_pointers"
 def switch_readers(spark: SparkSession, store: str, folder: str) -> None:
     """Point readers of the catalog store ``store`` at ``folder`` (written completely before).
 
+    For a catalog whose tables live in several folders, this is a JSON map from table to folder.
+
     Each switch adds a new pointer file; readers follow the newest, so no pointer is rewritten.
     """
     from contentlake.session import attempt_id, write_text
@@ -59,6 +68,12 @@ def switch_readers(spark: SparkSession, store: str, folder: str) -> None:
     write_text(spark, f"{store.rstrip('/')}/{POINTERS}/{attempt_id()}", folder)
 
 
+def current_locations(spark: SparkSession, store: str) -> dict[str, str]:
+    """The folder of every catalog table for readers of ``store``, empty before the first switch."""
+    pointer = current_folder(spark, store)
+    return json.loads(pointer) if pointer else {}
+
+
 def current_folder(spark: SparkSession, store: str) -> str | None:
     """The folder readers of ``store`` currently use (``None`` before the first switch)."""
     from contentlake.session import list_names, read_text
