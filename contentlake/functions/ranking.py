@@ -36,7 +36,7 @@ def bucketed_row_number(
     keys = [*group_cols, "_bucket"]
     return (
         numbered.join(offsets, keys, "inner")
-        .withColumn(out_col, (F.col("_offset") + F.col("_inner_rn")).cast("int"))
+        .withColumn(out_col, (F.col("_offset") + F.col("_inner_rn")).cast("long"))
         .drop("_bucket", "_inner_rn", "_offset")
     )
 

@@ -2,57 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentlake.operators.events import counted_views, views_per_article
 from contentlake.operators.views import published_ids
-from contentlake.session import materialize
 from contentlake.sources.tables import Catalog
 
 
-def _frequent_items(counters: int):
-    """A per-partition Misra-Gries summary with at most ``counters`` counters.
-
-    Each Arrow batch is counted, merged into the running summary, and the summary is cut back
-    to ``counters`` entries by subtracting the next-largest count (the mergeable-summary step).
-    A count is underestimated by at most ``rows / (counters + 1)``. The partition's row total
-    is emitted with id null so the overall total comes from the same pass.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            summary = summary.add(batch["id"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"id": summary.index.astype("int64"), "n": summary.values.astype("int64")})
-        total = pd.DataFrame({"id": pd.array([None], dtype="Int64"), "n": [rows]})
-        yield pd.concat([out.astype({"id": "Int64"}), total], ignore_index=True)
-
-    return summarize
-
-
-def hot_topics_approx(cat: Catalog, view_events: DataFrame, counters: int = 2000, share: float = 0.005) -> DataFrame:
+def hot_topics_approx(cat: Catalog, view_events: DataFrame, counters: int = 10_000, share: float = 0.0075) -> DataFrame:
     """Articles with more than ``share`` of all counted views, with estimated counts.
 
-    One pass over the counted views keeps ``counters`` counters per partition; estimates are
-    within ``N / (counters + 1)`` below the true count, so with the defaults every article over
-    1% of views is reported, none at or under 0.5%, and each estimate is within 0.05% of N.
+    A sketch of ``counters`` counters per partition sees every counted view once. Its error is at
+    most ``3.5 / counters`` of all views, so with the defaults every article over 1% of views is
+    reported, none at or under 0.5%, and each estimate is within 0.05% of the total.
     """
     views = counted_views(cat, view_events).select("id")
-    partials = views.mapInPandas(_frequent_items(counters), "id long, n long")
-    # At most ``counters`` rows per partition: written once so the log is read in one pass.
-    merged = materialize(partials.groupBy("id").agg(F.sum("n").alias("n")), "heavy-hitters")
-    total = merged.where(F.col("id").isNull()).select("n").scalar()
-    return merged.where(F.col("id").isNotNull() & (F.col("n") > total * F.lit(share))).select(
-        "id", F.col("n").alias("views_est")
+    listed = min(counters, int(2 / share))
+    sketch = views.agg(F.expr(f"approx_top_k(id, {listed}, {counters})").alias("_top"), F.count(F.lit(1)).alias("_total"))
+    return (
+        sketch.select(F.explode("_top").alias("_t"), "_total")
+        .where(F.col("_t.count") > F.col("_total") * F.lit(share))
+        .select(F.col("_t.item").alias("id"), F.col("_t.count").alias("views_est"))
     )
 
 

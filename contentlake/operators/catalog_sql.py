@@ -274,3 +274,27 @@ DATELINE_FORMAT_SQL = """
 SELECT id, strftime(timezone('Asia/Shanghai', to_timestamp(dateline)), '%Y/%m/%d %H:%M:%S') AS dateline_text
 FROM topic
 """
+
+TARGET_LOOKUP_SQL = """
+WITH held AS (
+  SELECT 'subject' AS entity, id, slug AS current_key, is_del FROM subject
+  UNION ALL SELECT 'tag', id, name, is_del FROM tag
+  UNION ALL SELECT 'admin', id, username, is_del FROM admin_account
+  UNION ALL SELECT 'topic', id, slug, is_del FROM topic
+)
+SELECT k.entity, k.target_id AS id, h.id IS NOT NULL AS found, h.current_key, h.is_del
+FROM (SELECT DISTINCT entity, target_id FROM catalog_changes WHERE target_id IS NOT NULL) k
+LEFT JOIN held h ON h.entity = k.entity AND h.id = k.target_id
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH {PUBLISHED_CTE},
+carried AS (
+  SELECT DISTINCT p.id AS topic_id, t.id AS tag_id, t.name
+  FROM published p JOIN topic_tag l ON l.topic_id = p.id JOIN tag t ON t.id = l.tag_id
+  WHERE NOT l.is_del AND NOT t.is_del
+)
+SELECT a.tag_id AS tag_a, a.name AS name_a, b.tag_id AS tag_b, b.name AS name_b, count(*) AS articles
+FROM carried a JOIN carried b ON a.topic_id = b.topic_id AND a.tag_id < b.tag_id
+GROUP BY ALL
+"""

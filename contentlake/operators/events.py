@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contentlake.functions.ranking import bucketed_row_number, running_max_before
 from contentlake.functions.time import utc_day
 from contentlake.operators.views import published_ids
+from contentlake.session import materialize
 from contentlake.sources.tables import Catalog
 
 PERMALINK = ["subject_slug", "slug"]
@@ -62,9 +63,10 @@ def hit_display(cat: Catalog, view_events: DataFrame, bucket_seconds: int = 60)
     """The counter each counted view showed: stored hit plus the view's rank for its article.
 
     Ranks are exact but computed per ``(article, time bucket)``, so the most read article is
-    numbered by many tasks.
+    numbered by many tasks. The counted views are written once, since both the bucket sizes and
+    the ranks need them.
     """
-    views = counted_views(cat, view_events)
+    views = materialize(counted_views(cat, view_events), "counted-views")
     ranked = bucketed_row_number(
         views, ["id"], [F.col("ts"), F.col("event_id")], F.floor(F.unix_seconds("ts") / bucket_seconds), out_col="n"
     )

@@ -207,3 +207,19 @@ SELECT author, count(*) AS articles, CAST(sum(hit) AS BIGINT) AS stored_hits, CA
        arg_min(id, (-views, id)) AS top_article
 FROM a GROUP BY author
 """
+
+ARTICLE_EDITORS_SQL = f"""
+WITH audit AS ({SESSION_AUDIT_SQL}),
+requests AS (SELECT DISTINCT ON (seq) * FROM admin_requests),
+edits AS (
+  SELECT TRY_CAST(regexp_extract(a.path, '^/admin/topic/edit/([0-9]+)$', 1) AS BIGINT) AS topic_id, a.ts, r.method,
+         (SELECT l.username FROM requests l
+          WHERE l.path = '/login' AND l.issued_token = a.token AND timezone('UTC', l.ts) <= a.ts
+          ORDER BY l.ts DESC, l.seq DESC LIMIT 1) AS username
+  FROM audit a JOIN requests r ON r.seq = a.seq
+  WHERE a.status = 'valid' AND r.method IN ('GET', 'POST')
+)
+SELECT topic_id, username, count(*) FILTER (method = 'GET') AS opened, count(*) FILTER (method = 'POST') AS saved,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM edits WHERE topic_id IS NOT NULL GROUP BY topic_id, username
+"""

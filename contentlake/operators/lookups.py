@@ -6,11 +6,13 @@ single job answers every key instead of one query per request.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import tag_pieces
-from contentlake.operators.views import topic_detail, topic_edit_view
+from contentlake.operators.views import _published_base, topic_edit_view, topic_tag_arrays
 from contentlake.sources.tables import Catalog
 
 
@@ -67,18 +69,48 @@ def topic_edit_lookup(cat: Catalog, topic_changes: DataFrame) -> DataFrame:
 
 
 def topic_detail_lookup(cat: Catalog, view_events: DataFrame) -> DataFrame:
-    """Every permalink in the view log resolved to its article page row."""
+    """Every permalink in the view log resolved to its article page row.
+
+    Permalinks find their article first; bodies are joined by article id alone.
+    """
     keys = (
         view_events.where(F.col("subject_slug").isNotNull() & F.col("slug").isNotNull())
         .select("subject_slug", "slug")
         .distinct()
     )
-    cols = ["id", "title", "author", "src", "html", "tag_names", "dateline", "hit", "subject_name"]
-    detail = _first_by_id(topic_detail(cat).join(keys, ["subject_slug", "slug"], "left_semi"), ["subject_slug", "slug"], cols)
-    detail = detail.withColumn("found", F.lit(True))
-    return keys.join(detail, ["subject_slug", "slug"], "left").select(
-        "subject_slug", "slug", F.coalesce("found", F.lit(False)).alias("found"),
-        "id", "title", "author", "src", "html", "tag_names", "dateline", "hit", "subject_name",
+    cols = ["id", "title", "author", "src", "dateline", "hit", "subject_name"]
+    named = _first_by_id(
+        _published_base(cat).join(keys, ["subject_slug", "slug"], "left_semi"), ["subject_slug", "slug"], cols
+    ).withColumn("found", F.lit(True))
+    arrays = topic_tag_arrays(cat.topic_tag, cat.tag).select(F.col("topic_id").alias("id"), "tag_names")
+    html = cat.topic_content.select(F.col("topic_id").alias("id"), "html")
+    return (
+        keys.join(named, ["subject_slug", "slug"], "left")
+        .join(arrays, "id", "left")
+        .join(html, "id", "left")
+        .select(
+            "subject_slug", "slug", F.coalesce("found", F.lit(False)).alias("found"),
+            "id", "title", "author", "src", "html", "tag_names", "dateline", "hit", "subject_name",
+        )
+    )
+
+
+def target_lookup(cat: Catalog, catalog_changes: DataFrame) -> DataFrame:
+    """Every id named in the back-office change log resolved to its row, deleted or not.
+
+    ``current_key`` is the row's slug, name or username; an unknown id or entity is not found.
+    """
+    keys = catalog_changes.where(F.col("target_id").isNotNull()).select("entity", F.col("target_id").alias("id")).distinct()
+    held = [
+        table.select(F.lit(entity).alias("entity"), F.col("id").cast("long").alias("id"), F.col(key).alias("current_key"), "is_del")
+        for entity, table, key in (
+            ("subject", cat.subject, "slug"), ("tag", cat.tag, "name"),
+            ("admin", cat.admin_account, "username"), ("topic", cat.topic, "slug"),
+        )
+    ]
+    rows = reduce(DataFrame.unionByName, held).withColumn("found", F.lit(True))
+    return keys.join(rows, ["entity", "id"], "left").select(
+        "entity", "id", F.coalesce("found", F.lit(False)).alias("found"), "current_key", "is_del"
     )
 
 

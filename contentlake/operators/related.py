@@ -83,6 +83,27 @@ def related_topics(cat: Catalog, top: int = 5, max_subset_tags: int = 8) -> Data
     )
 
 
+def tag_cooccurrence(cat: Catalog) -> DataFrame:
+    """For every pair of live tags, how many published articles carry both.
+
+    Pairs are formed within each article and counted before the shuffle, so a popular tag never
+    joins its articles with each other.
+    """
+    firsts = _tag_sets(cat).select("tags", F.posexplode("tags").alias("_i", "tag_a"))
+    rest = F.slice("tags", F.col("_i") + 2, F.size("tags"))
+    counts = (
+        firsts.select("tag_a", F.explode(rest).alias("tag_b"))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )
+    names = cat.tag.select("id", "name")
+    return (
+        counts.join(names.toDF("tag_a", "name_a"), "tag_a", "inner")
+        .join(names.toDF("tag_b", "name_b"), "tag_b", "inner")
+        .select("tag_a", "name_a", "tag_b", "name_b", "articles")
+    )
+
+
 def related_topics_by_pairs(cat: Catalog, top: int = 5) -> DataFrame:
     """Reference version over all sharing pairs; quadratic in a popular tag, for checking only."""
     sets = _tag_sets(cat)

@@ -3,7 +3,8 @@
 A session starts at each ``/login`` row that issued a token and lasts a fixed lifetime; reads
 never extend it, and a ``/logout`` carrying the token ends it. Requests are matched to the
 latest login of their cookie's token by an equi-join on the token with a time residual, so no
-per-token window has to hold a whole busy session in one task.
+per-token window has to hold a whole busy session in one task. Each login is first given its
+earliest logout, so a request meets logins only, however often its token was logged out.
 """
 
 from __future__ import annotations
@@ -34,6 +35,18 @@ def logouts(admin_requests: DataFrame, cookie_name: str = SESSION_COOKIE) -> Dat
     ).select("token", F.col("ts").alias("logout_ts"))
 
 
+def closed_logins(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """``token, login_ts, closed_at``: each login with its earliest logout at or after it (null if none)."""
+    starts = starts.select("token", "login_ts").distinct()
+    closed = (
+        starts.join(ends.select("token", "logout_ts"), "token", "inner")
+        .where(F.col("logout_ts") >= F.col("login_ts"))
+        .groupBy("token", "login_ts")
+        .agg(F.min("logout_ts").alias("closed_at"))
+    )
+    return starts.join(closed, ["token", "login_ts"], "left")
+
+
 def _audit(
     admin_requests: DataFrame,
     ttl_seconds: int,
@@ -41,44 +54,35 @@ def _audit(
     starts: DataFrame | None = None,
     ends: DataFrame | None = None,
 ) -> DataFrame:
-    """Audited requests with status and the login they fall under (``login_ts``).
+    """Audited requests with method, status and the login they fall under (``login_ts``).
 
     Logins and logouts come from ``admin_requests`` unless given (``token, login_ts`` and
     ``token, logout_ts``), which lets a caller audit a slice of the log against all sessions.
     """
     audited = _requests(admin_requests, cookie_name).where(F.col("path").startswith("/admin")).select(
-        "seq", "ts", "path", "token"
+        "seq", "ts", "method", "path", "token"
     )
     has_token = F.col("token").isNotNull() & (F.col("token") != "")
-    starts = (logins(admin_requests) if starts is None else starts).select("token", "login_ts")
+    starts = logins(admin_requests) if starts is None else starts
+    ends = logouts(admin_requests, cookie_name) if ends is None else ends
     matched = (
         audited.where(has_token)
-        .join(starts, "token", "inner")
+        .join(closed_logins(starts, ends), "token", "inner")
         .where(F.col("login_ts") <= F.col("ts"))
         .groupBy("seq")
-        .agg(F.max("login_ts").alias("login_ts"))
-    )
-    ends = logouts(admin_requests, cookie_name) if ends is None else ends
-    under = audited.join(matched, "seq", "inner")
-    closed = (
-        under.join(ends, "token", "inner")
-        .where((F.col("logout_ts") >= F.col("login_ts")) & (F.col("logout_ts") <= F.col("ts")))
-        .select("seq")
-        .distinct()
-        .withColumn("_closed", F.lit(True))
+        .agg(F.max(F.struct("login_ts", "closed_at")).alias("_login"))
+        .select("seq", "_login.login_ts", "_login.closed_at")
     )
     expired = F.unix_micros("ts") >= F.unix_micros("login_ts") + F.lit(ttl_seconds * MICROS)
     status = (
         F.when(~has_token | F.col("token").isNull(), F.lit("no_cookie"))
         .when(F.col("login_ts").isNull(), F.lit("unknown"))
-        .when(F.coalesce(F.col("_closed"), F.lit(False)), F.lit("logged_out"))
+        .when(F.col("closed_at") <= F.col("ts"), F.lit("logged_out"))
         .when(expired, F.lit("expired"))
         .otherwise(F.lit("valid"))
     )
-    return (
-        audited.join(matched, "seq", "left")
-        .join(closed, "seq", "left")
-        .select("seq", "ts", "path", "token", "login_ts", status.alias("status"))
+    return audited.join(matched, "seq", "left").select(
+        "seq", "ts", "method", "path", "token", "login_ts", status.alias("status")
     )
 
 
@@ -103,17 +107,8 @@ def session_summary(admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SE
     )
     starts = logins(admin_requests)
     ends = logouts(admin_requests, cookie_name)
-    ended_by_logout = (
-        starts.select("token", "login_ts")
-        .join(ends, "token", "inner")
-        .where(
-            (F.col("logout_ts") >= F.col("login_ts"))
-            & (F.unix_micros("logout_ts") < F.unix_micros("login_ts") + F.lit(ttl_seconds * MICROS))
-        )
-        .select("token", "login_ts")
-        .distinct()
-        .withColumn("_logout", F.lit(True))
-    )
+    in_time = F.unix_micros("closed_at") < F.unix_micros("login_ts") + F.lit(ttl_seconds * MICROS)
+    ended_by_logout = closed_logins(starts, ends).where(in_time).select("token", "login_ts", F.lit(True).alias("_logout"))
     return (
         starts.join(valid, ["token", "login_ts"], "left")
         .join(ended_by_logout, ["token", "login_ts"], "left")
@@ -124,3 +119,36 @@ def session_summary(admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SE
             F.when(F.coalesce(F.col("_logout"), F.lit(False)), F.lit("logout")).otherwise(F.lit("expiry")).alias("ended"),
         )
     )
+
+
+def article_editors(
+    admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS, cookie_name: str = SESSION_COOKIE
+) -> DataFrame:
+    """Per article and editor: how often its edit form was opened and saved in a live session, and when.
+
+    The editor is the username of the login that started the session (of the later log row, if two
+    logins issued the token at one time). Articles unknown to the catalog are kept.
+    """
+    editors = (
+        admin_requests.where((F.col("path") == "/login") & F.col("issued_token").isNotNull())
+        .groupBy(F.col("issued_token").alias("token"), F.col("ts").alias("login_ts"))
+        .agg(F.max(F.struct("seq", "username")).alias("_last"))
+        .select("token", "login_ts", "_last.username")
+    )
+    article = F.regexp_extract("path", r"^/admin/topic/edit/([0-9]+)\z", 1).try_cast("bigint")
+    edits = (
+        _audit(admin_requests, ttl_seconds, cookie_name)
+        .where((F.col("status") == "valid") & F.col("method").isin("GET", "POST"))
+        .withColumn("topic_id", article)
+        .where(F.col("topic_id").isNotNull())
+    )
+    return (
+        edits.join(editors, ["token", "login_ts"], "inner")
+        .groupBy("topic_id", "username")
+        .agg(
+            F.count_if(F.col("method") == "GET").alias("opened"),
+            F.count_if(F.col("method") == "POST").alias("saved"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )

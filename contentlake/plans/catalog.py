@@ -149,6 +149,11 @@ def topic_detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.topic_detail_lookup(_cat(spark, tables_dir), read_table(spark, tables_dir, "view_events"))
 
 
+def target_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every id of the back-office change log resolved to its row, deleted or not."""
+    return lookups.target_lookup(_cat(spark, tables_dir), read_table(spark, tables_dir, "catalog_changes"))
+
+
 def key_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each requested series slug or tag name is held by another row."""
     return lookups.key_exists(_cat(spark, tables_dir), read_table(spark, tables_dir, "catalog_changes"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from contentlake.session import fresh_dir
 from contentlake.sources.tables import read_table
 
 DEFAULT_SEED = "0"
-DEFAULT_SECRET = "contentlake-default-secret"
+SECRET_SETTING = "spark.contentlake.mask.secret"
 DEFAULT_ISSUED_AT = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
 
@@ -27,7 +28,8 @@ def sample_blocks(spark: SparkSession, tables_dir: str, seed: str = DEFAULT_SEED
     return content.sample_blocks(read_table(spark, tables_dir, "topic_content"), seed)
 
 
-def _mask_and_store(spark: SparkSession, tables_dir: str, seed: str, secret: str, issued_at: datetime, template: str):
+def _mask_and_store(spark: SparkSession, tables_dir: str, seed: str, secret: str | None, issued_at: datetime, template: str):
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     pages = read_table(spark, tables_dir, "topic_content").select("topic_id", "html")
     masked, hidden = content.mask_corpus(pages, seed, secret, F.lit(issued_at), template)
     out = fresh_dir(spark, "masked")
@@ -39,11 +41,15 @@ def mask_corpus(
     spark: SparkSession,
     tables_dir: str,
     seed: str = DEFAULT_SEED,
-    secret: str = DEFAULT_SECRET,
+    secret: str | None = None,
     issued_at: datetime = DEFAULT_ISSUED_AT,
     template: str = content.DEFAULT_TEMPLATE,
 ) -> DataFrame:
-    """Mask every page, store masked pages and hidden blocks, and return the stored blocks."""
+    """Mask every page, store masked pages and hidden blocks, and return the stored blocks.
+
+    Without a ``secret``, the session's ``spark.contentlake.mask.secret`` is used, and a random one
+    where that is unset, so tokens can't be guessed.
+    """
     _, hidden = _mask_and_store(spark, tables_dir, seed, secret, issued_at, template)
     return hidden.select("topic_id", "pos", "tag", "content", "size", "token", "issued_at")
 
@@ -52,7 +58,7 @@ def restore_blocks(
     spark: SparkSession,
     tables_dir: str,
     seed: str = DEFAULT_SEED,
-    secret: str = DEFAULT_SECRET,
+    secret: str | None = None,
     template: str = content.DEFAULT_TEMPLATE,
 ) -> DataFrame:
     """Mask the corpus, then restore it from the stored blocks: the original pages come back."""

@@ -85,6 +85,11 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_summary(read_table(spark, tables_dir, "admin_requests"))
 
 
+def article_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who opened and saved each article in the back office."""
+    return sessions.article_editors(read_table(spark, tables_dir, "admin_requests"))
+
+
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested permalinks that show no article, with the reason and views."""
     return site_reports.broken_links(*_cat_views(spark, tables_dir))
@@ -98,3 +103,8 @@ def author_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each published article, the five published articles sharing most live tags."""
     return related.related_topics(Catalog.load(spark, tables_dir))
+
+
+def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many published articles carry each pair of live tags."""
+    return related.tag_cooccurrence(Catalog.load(spark, tables_dir))

@@ -1,8 +1,7 @@
 """Export the catalog to a fresh folder and restore it with the declared schemas.
 
-Restored tables are compared with their sources by row count and two order-independent
-checksums over whole rows (sums of two different 64-bit row hashes), which costs one scan per
-side and no shuffle.
+Restored tables are compared with their sources as multisets: every distinct row is counted on
+both sides, in one shuffle, and all counts must agree.
 """
 
 from __future__ import annotations
@@ -16,15 +15,17 @@ from contentlake.sources.schemas import CATALOG_TABLES
 from contentlake.sources.tables import Catalog, read_table
 
 
-def _fingerprint(df: DataFrame, name: str, prefix: str) -> DataFrame:
-    cols = [F.col(c) for c in df.columns]
-    h1 = F.xxhash64(*cols)
-    h2 = F.xxhash64(F.lit("second"), *[F.coalesce(c.cast("string"), F.lit("\u0000null")) for c in cols])
-    return df.agg(
-        F.count(F.lit(1)).alias(f"{prefix}_rows"),
-        F.sum(h1.cast("decimal(38,0)")).alias(f"{prefix}_h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias(f"{prefix}_h2"),
-    ).withColumn("table_name", F.lit(name))
+def _compare(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
+    """One row: the table's name, the rows of both sides, and whether they hold the same multiset."""
+    marked = source.withColumn("_side", F.lit(0)).unionByName(restored.withColumn("_side", F.lit(1)))
+    counts = marked.groupBy(*source.columns).agg(
+        F.count_if(F.col("_side") == 0).alias("_source"), F.count_if(F.col("_side") == 1).alias("_restored")
+    )
+    return counts.agg(
+        F.coalesce(F.sum("_source"), F.lit(0)).alias("source_rows"),
+        F.coalesce(F.sum("_restored"), F.lit(0)).alias("restored_rows"),
+        F.coalesce(F.every(F.col("_source") == F.col("_restored")), F.lit(True)).alias("equal"),
+    ).select(F.lit(name).alias("table_name"), "source_rows", "restored_rows", "equal")
 
 
 def snapshot(cat: Catalog, folder: str) -> None:
@@ -40,17 +41,7 @@ def restore(spark: SparkSession, folder: str) -> Catalog:
 def snapshot_roundtrip(spark: SparkSession, cat: Catalog, folder: str) -> DataFrame:
     """Export, restore and compare: ``table_name, source_rows, restored_rows, equal``."""
     snapshot(cat, folder)
-    rows = []
-    for name in CATALOG_TABLES:
-        src = _fingerprint(getattr(cat, name), name, "s")
-        back = _fingerprint(read_table(spark, folder, name), name, "r")
-        rows.append(src.join(back, "table_name"))
-    both = reduce(DataFrame.unionByName, rows)
-    return both.select(
-        "table_name", F.col("s_rows").alias("source_rows"), F.col("r_rows").alias("restored_rows"),
-        (
-            (F.col("s_rows") == F.col("r_rows"))
-            & F.col("s_h1").eqNullSafe(F.col("r_h1"))
-            & F.col("s_h2").eqNullSafe(F.col("r_h2"))
-        ).alias("equal"),
+    return reduce(
+        DataFrame.unionByName,
+        [_compare(getattr(cat, name), read_table(spark, folder, name), name) for name in CATALOG_TABLES],
     )

@@ -55,6 +55,9 @@ CASES = {
     "extract_blocks": (content.extract_blocks, events_sql.EXTRACT_BLOCKS_SQL),
     "sample_blocks": (content.sample_blocks, events_sql.SAMPLE_BLOCKS_SQL),
     "author_views": (events.author_views, events_sql.AUTHOR_VIEWS_SQL),
+    "article_editors": (events.article_editors, events_sql.ARTICLE_EDITORS_SQL),
+    "tag_cooccurrence": (events.tag_cooccurrence, catalog_sql.TAG_COOCCURRENCE_SQL),
+    "target_lookup": (catalog.target_lookup, catalog_sql.TARGET_LOOKUP_SQL),
     "change_ingest": (changes.change_ingest, changes_sql.CHANGE_INGEST_SQL),
     "quarantine_changes": (changes.quarantine_changes, changes_sql.QUARANTINE_CHANGES_SQL),
     "assign_ids": (changes.assign_ids, changes_sql.ASSIGN_IDS_SQL),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from contentlake.functions.markdown import render_markdown
 from contentlake.functions.text import matches, to_int
-from contentlake.operators import content
+from contentlake.operators import content, sessions
 from contentlake.plans import catalog, changes
 from contentlake.sources.tables import Catalog
+from tests.builders import at, table
 from tests.conftest import data_dir
 
 
@@ -55,3 +56,16 @@ def test_text_after_a_closed_fence_is_never_code(opening):
 
 def test_links_are_escaped_once():
     assert '<a href="http://a.org/?b=1&amp;c=2">x</a>' in render_markdown("[x](http://a.org/?b=1&c=2)")
+
+
+def test_a_token_logged_out_many_times(spark):
+    # The token, the cookies and the username are made up for the test.
+    log = [(0, at(0), "POST", "/login", None, "ed", "tok")]
+    log += [(k, at(k / 10), "GET", "/admin/topic/edit/7", "site_session=tok", None, None) for k in range(1, 2001)]
+    log += [(k + 5000, at(100 + k / 10), "GET", "/logout", "site_session=tok", None, None) for k in range(2000)]
+    requests = table(spark, "admin_requests", log)
+    statuses = {r.status: r["count"] for r in sessions.session_audit(requests).groupBy("status").count().collect()}
+    assert statuses == {"valid": 999, "logged_out": 1001}
+    closed = sessions.closed_logins(sessions.logins(requests), sessions.logouts(requests)).collect()
+    assert [(r.token, r.closed_at.second) for r in closed] == [("tok", 40)]
+    assert [(r.topic_id, r.username, r.opened, r.saved) for r in sessions.article_editors(requests).collect()] == [(7, "ed", 999, 0)]
