@@ -118,5 +118,5 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How expected every document's characters are, given the rest of the corpus."""
+    """How expected every document's words are, given the rest of the corpus."""
     return lm_score.score(_table(spark, tables_dir, "documents"))

@@ -202,29 +202,37 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-def test_language_scores_equal_a_plain_model(spark):
-    texts = ["the cat sat on the mat", "the cat sat on the hat", "the dog sat on the mat", "the bat", "", None, "zq\U0001F642"]
+@pytest.mark.parametrize("most_broadcast", [0, 5, 1000])
+def test_language_scores_equal_a_plain_model(spark, monkeypatch, most_broadcast):
+    """Keys are looked up in place, joined by hash, or both."""
+    monkeypatch.setattr(lm_score, "MAX_BROADCAST_GRAMS", most_broadcast)
+    texts = ["the cat sat on the mat", "The cat sat\non the hat", "the dog sat  on the mat ", "the cat sat on the cat", "the cat the cat", "", None, "zq\U0001F642 猫猫"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    padded = ["\0\0\0" + "".join(c if ord(c) < 1 << 16 else "�" for c in text or "") for text in texts]
-    seen = Counter(p[i - k + 1 : i + 1] for p in padded for i in range(3, len(p)) for k in (1, 2, 3, 4))
-    contexts = Counter((k, p[i - k + 1 : i]) for p in padded for i in range(3, len(p)) for k in (1, 2, 3, 4))
-
-    def plain(p):
-        own = Counter(p[i - 3 : i + 1] for i in range(3, len(p)))
-        total = 0.0
-        for i in range(3, len(p)):
-            for k in (4, 3, 2, 1):
-                gram = p[i - k + 1 : i + 1]
-                n = seen[gram] - (own[gram] if k == 4 else 0)
-                if n >= 3 or k == 1:
-                    total += math.log(n / contexts[k, gram[:-1]])
-                    break
-                total += math.log(0.4)
-        return total
-
-    scores = {r.doc_id: (r.n_chars, r.log_score) for r in lm_score.score(docs).collect()}
-    assert {i: n for i, (n, _) in scores.items()} == {i: len(p) - 3 for i, p in enumerate(padded)}
-    assert [scores[i][1] for i in range(len(texts))] == pytest.approx([plain(p) for p in padded])
+    split = [["<s>", *(text or "").lower().replace("猫", " 猫 ").split()] for text in texts]
+    words = Counter(word for text in split for word in text[1:])
+    words["<s>"] = sum(len(text) > 1 for text in split)
+    pairs = Counter(pair for text in split for pair in zip(text, text[1:]))
+    total = sum(words.values()) - words["<s>"]
+
+    def plain(text):
+        own = Counter(zip(text, text[1:]))
+        others = {pair: pairs[pair] - own[pair] for pair in own}
+        return sum(
+            n * math.log(others[pair] / words[pair[0]] if others[pair] >= 3 else 0.4 * words[pair[1]] / total) for pair, n in own.items()
+        )
+
+    scores = {r.doc_id: (r.n_words, r.log_score) for r in lm_score.score(docs).collect()}
+    assert {i: n for i, (n, _) in scores.items()} == {i: len(text) - 1 for i, text in enumerate(split)}
+    assert [scores[i][1] for i in range(len(texts))] == pytest.approx([plain(text) for text in split])
+
+
+def test_language_scores_see_the_order_of_words(spark):
+    """Sentences made up for the test; the last text holds the words of the first in senseless order."""
+    prose = "we walked along the river until the rain began and then went home"
+    shuffled = " ".join(random.Random(1).sample(prose.split(), len(prose.split())))
+    docs = spark.createDataFrame([(i, prose) for i in range(9)] + [(9, shuffled)], "doc_id long, text string")
+    means = {r.doc_id: r.mean_score for r in lm_score.score(docs).collect()}
+    assert means[9] < means[0] - 2
 
 
 def test_language_scores_of_odd_rows(odd_docs, no_docs):
