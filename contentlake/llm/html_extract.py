@@ -5,7 +5,8 @@ its host by simple tree matching: two nodes match if their tags agree, and their
 in order so that most nodes match. Blocks whose text equals the matched one in most of the host's
 pages are template; slots whose text varies hold content. Pages with the same longest text of
 their own count once, so that copies of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
-whose class or id names an advert, a notice, a sidebar or reader comments are left out as well.
+whose class or id is the name of an advert, a notice, a sidebar or reader comments are left out as well, unless
+the page's body, main part or an article is in them.
 
 All pages take part in learning; what is gathered per host is one reference page and counts per node,
 so a host with a third of all pages is spread over many tasks. The reference pages are broadcast up
@@ -45,7 +46,9 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold an article's text.
 EXCLUDED = frozenset("aside button footer form head iframe nav noscript object script select style svg template textarea title".split())
-#: Words in a class or id that mark other parts of a page.
+#: Elements that are never left out, nor is any element around them.
+KEPT = frozenset(["article", "body", "main"])
+#: Classes and ids that mark other parts of a page.
 EXCLUDED_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu "
     "nav navbar navigation newsletter notice notices popup promo related share sharing sidebar sponsor sponsored "
@@ -60,10 +63,10 @@ _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 class Node:
     """An element, or a run of text (tag ``#text``)."""
 
-    __slots__ = ("tag", "text", "children", "excluded", "number")
+    __slots__ = ("tag", "text", "children", "excluded", "number", "parent")
 
-    def __init__(self, tag: str, excluded: bool, text: str = ""):
-        self.tag, self.excluded, self.text, self.children, self.number = tag, excluded, text, [], -1
+    def __init__(self, tag: str, excluded: bool, text: str = "", parent: Node | None = None):
+        self.tag, self.excluded, self.text, self.children, self.number, self.parent = tag, excluded, text, [], -1, parent
 
 
 class _Blocks(HTMLParser):
@@ -75,12 +78,14 @@ class _Blocks(HTMLParser):
         self.open = [self.root]
         self.parts: list[str] = []
         self.texts: list[Node] = []
+        self.nodes: list[Node] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            leaf = Node("#text", self.open[-1].excluded, text)
+            leaf = Node("#text", False, text, self.open[-1])
+            self.nodes.append(leaf)
             leaf.number = len(self.texts)
             self.texts.append(leaf)
             self.open[-1].children.append(leaf)
@@ -94,12 +99,16 @@ class _Blocks(HTMLParser):
             if tag == "li":
                 self.close_to("li", stop=("ul", "ol", "menu"))
             if tag not in VOID and tag != "html":
-                words = re.findall(r"[a-z]+", " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower())
+                names = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower().split()
                 parent = self.open[-1]
-                excluded = parent.excluded or tag in EXCLUDED or not EXCLUDED_WORDS.isdisjoint(words)
+                excluded = tag in EXCLUDED or not EXCLUDED_WORDS.isdisjoint(names)
                 if tag == "header" and not any(node.tag in ("article", "main") for node in self.open):
                     excluded = True
-                node = Node(tag, excluded)
+                node = Node(tag, excluded, parent=parent)
+                self.nodes.append(node)
+                if tag in KEPT:
+                    for around in (*self.open, node):
+                        around.excluded = False
                 (self.open[MAX_DEPTH] if len(self.open) > MAX_DEPTH else parent).children.append(node)
                 self.open.append(node)
 
@@ -127,6 +136,8 @@ def blocks(html: str | None) -> tuple[Node, list[Node]]:
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
+    for node in parser.nodes:  # parents come first
+        node.excluded = node.excluded or node.parent.excluded
     return parser.root, parser.texts
 
 

@@ -120,6 +120,15 @@ def test_html_extraction_learns_templates(spark):
     assert (texts[11], texts[12], texts[13]) == ("", "", "cut off")
 
 
+def test_only_whole_names_exclude_and_never_the_article():
+    def kept(html):
+        return [node.text for node in html_extract.blocks(html)[1] if not node.excluded]
+
+    assert kept("<body class='has-sidebar'><div class='content no-comments'><h1>T</h1><p>x</div><div class='big ad'>Buy</div>") == ["T", "x"]
+    assert kept("<section id='related-work'>Work</section><section id='related'>Other</section>") == ["Work"]
+    assert kept("<form class='sidebar'><nav>Menu</nav><main class='popup'><p>Text</main></form><form>Search</form>") == ["Text"]
+
+
 def test_sentencepiece_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
