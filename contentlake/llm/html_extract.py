@@ -1,14 +1,14 @@
 """Extract the main text of web pages by learning each host's template.
 
-Pages of one host share a template. Every page's tree of blocks is aligned with one reference page of
-its host by simple tree matching: two nodes match if their tags agree, and their children are paired
+Pages of one host share a template. Every page's tree of blocks is aligned with a few reference pages of
+its host, a typical one and others chosen by hash, by simple tree matching: two nodes match if their tags agree, and their children are paired
 in order so that most nodes match. Blocks whose text equals the matched one in most of the host's
 pages are template; slots whose text varies hold content. Pages with the same longest text of
 their own count once, so that copies of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
 whose class or id is the name of an advert, a notice, a sidebar or reader comments are left out as well, unless
 the page's body, main part or an article is in them.
 
-All pages take part in learning; what is gathered per host is one reference page and counts per node,
+All pages take part in learning; what is gathered per host is its reference pages and counts per node,
 so a host with a third of all pages is spread over many tasks. The reference pages are broadcast up
 to ``MAX_BROADCAST_CHARS`` characters, the templates up to ``MAX_BROADCAST_HOSTS`` hosts, and both are
 joined by host beyond.
@@ -35,6 +35,8 @@ from contentlake.session import materialize
 MAX_BROADCAST_CHARS, MAX_BROADCAST_HOSTS = 32_000_000, 100_000
 #: Pages with different articles that a block must recur in, and their least share.
 MIN_PAGES, MIN_SHARE = 3, 0.8
+#: Reference pages of a host. A block in most pages is in one of them, even if another is a stub.
+N_REFERENCES = 3
 #: Elements nested deeper hang on the element at this depth.
 MAX_DEPTH = 60
 
@@ -156,6 +158,8 @@ def _match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """The number of matching nodes below and with two nodes of one tag; equal texts count double."""
     if a.tag == "#text":
         return 1 + (a.text == b.text), [(a, b)]
+    if not a.children or not b.children:
+        return 1, []
     best = [[(0, None)] * (len(b.children) + 1)]
     for x in a.children:
         above, row = best[-1], [(0, None)]
@@ -186,30 +190,38 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     host = F.nullif(host_and_path(F.col(url_col))[0], F.lit(""))
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     cut_off = ~F.contains("html", F.lit("</body>"))
+    n_tags = F.length("html") - F.length(F.replace("html", F.lit("<"), F.lit("")))
+    hosted = pages.where("host is not null and html is not null")
+    usual = materialize(hosted.groupBy("host").agg(F.percentile_approx(n_tags, 0.5).alias("usual_tags")), "usual-pages")
+    if usual.count() <= MAX_BROADCAST_HOSTS:
+        usual = F.broadcast(usual)
+    typical = F.min_by("html", F.struct(cut_off, F.abs(n_tags - F.col("usual_tags")), F.xxhash64("html")))
+    by_hash = [F.min_by("html", F.struct(cut_off, F.xxhash64("html", F.lit(k)))) for k in range(1, N_REFERENCES)]
     references = materialize(
-        pages.where("host is not null and html is not null").groupBy("host")
-        .agg(F.min_by("html", F.struct(cut_off, F.length("html"), F.xxhash64("html"))).alias("reference")),
+        hosted.join(usual, "host").groupBy("host").agg(F.array_distinct(F.array(typical, *by_hash)).alias("references")),
         "reference-pages",
     )
-    small = (references.agg(F.sum(F.length("reference"))).first()[0] or 0) <= MAX_BROADCAST_CHARS
+    n_chars = F.length(F.array_join("references", ""))
+    small = (references.agg(F.sum(n_chars)).first()[0] or 0) <= MAX_BROADCAST_CHARS
 
-    @F.pandas_udf("array<struct<text:string,slot:int,excluded:boolean>>")
-    def read(html: pd.Series, reference: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<text:string,slots:array<int>,excluded:boolean>>")
+    def read(html: pd.Series, references: pd.Series) -> pd.Series:
         rows = []
-        for page, model in zip(html, reference):
+        for page, models in zip(html, references):
             root, texts = blocks(page)
-            slots = {}
-            if model is not None:
-                # a slot is a reference block whose text recurs in this page
-                slots = {a.number: b.number for a, b in align(root, _reference(model)) if a.text == b.text}
-            rows.append([{"text": t.text, "slot": slots.get(t.number, -1), "excluded": t.excluded} for t in texts])
+            slots = [[] for _ in texts]
+            for k, model in enumerate(models if models is not None else []):
+                for a, b in align(root, _reference(model)):
+                    if a.text == b.text:  # a slot is a reference block whose text recurs in this page
+                        slots[a.number].append(b.number * N_REFERENCES + k)
+            rows.append([{"text": t.text, "slots": slots[t.number], "excluded": t.excluded} for t in texts])
         return pd.Series(rows, dtype=object)
 
     joined = pages.join(F.broadcast(references) if small else references, "host", "left")
-    own = F.filter("blocks", lambda b: ~b["excluded"] & (b["slot"] < 0))
+    own = F.filter("blocks", lambda b: ~b["excluded"] & (F.size(b["slots"]) == 0))
     longest = F.array_max(F.transform(own, lambda b: F.struct(F.length(b["text"]), b["text"])))
     aligned = materialize(
-        joined.select("page_id", "url", "host", read("html", "reference").alias("blocks"))
+        joined.select("page_id", "url", "host", read("html", "references").alias("blocks"))
         .withColumn("article", F.xxhash64(longest)),
         "page-blocks",
     )
@@ -217,7 +229,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     articles = aligned.where("host is not null").groupBy("host", "article").agg(F.count("*").alias("copies"))
     n_articles = articles.groupBy("host").agg(F.count("*").alias("n_articles"))
     recurring = materialize(
-        aligned.select("host", "article", F.explode("blocks.slot").alias("slot")).where("host is not null and slot >= 0").distinct()
+        aligned.select("host", "article", F.explode(F.flatten("blocks.slots")).alias("slot")).where("host is not null").distinct()
         .groupBy("host", "slot").agg(F.count("*").alias("n"))
         .join(n_articles, "host").where((F.col("n") >= MIN_PAGES) & (F.col("n") >= MIN_SHARE * F.col("n_articles")))
         .groupBy("host").agg(F.collect_set("slot").alias("template")),
@@ -225,7 +237,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     )
     if recurring.count() <= MAX_BROADCAST_HOSTS:
         recurring = F.broadcast(recurring)
-    content = F.filter("blocks", lambda b: ~b["excluded"] & ~F.coalesce(F.array_contains("template", b["slot"]), F.lit(False)))
+    content = F.filter("blocks", lambda b: ~b["excluded"] & ~F.coalesce(F.arrays_overlap("template", b["slots"]), F.lit(False)))
     return aligned.join(recurring, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text")
     )

@@ -120,6 +120,13 @@ def test_html_extraction_learns_templates(spark):
     assert (texts[11], texts[12], texts[13]) == ("", "", "cut off")
 
 
+def test_a_stub_does_not_hide_the_template(spark):
+    page = "<html><body><div>Welcome to this site</div><h1>T{0}</h1><p>A text of its own about {0} things</p></body></html>"
+    rows = [(i, "http://a.org/x", page.format(i)) for i in range(9)] + [(9, "http://a.org/", "<html><body></body></html>")]
+    texts = {r.page_id: r.text for r in html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (texts[3], texts[9]) == ("T3\n\nA text of its own about 3 things", "")
+
+
 def test_only_whole_names_exclude_and_never_the_article():
     def kept(html):
         return [node.text for node in html_extract.blocks(html)[1] if not node.excluded]
