@@ -4,7 +4,8 @@ Pages of one host share a template. Every page's tree of blocks is aligned with
 its host, a typical one and others chosen by hash, by simple tree matching: two nodes match if their tags agree, and their children are paired
 in order so that most nodes match. Blocks whose text equals the matched one in most of the host's
 pages are template; slots whose text varies hold content. Pages with the same longest text of
-their own count once, so that copies of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
+their own count once, and so do those that share over half of their text with the same reference page, so that
+copies and versions of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
 whose class or id is the name of an advert, a notice, a sidebar or reader comments are left out as well, unless
 the page's body, main part or an article is in them.
 
@@ -149,6 +150,11 @@ def _reference(html: str) -> Node:
     return blocks(html)[0]
 
 
+def _n_chars(node: Node) -> int:
+    """The length of the texts below a node that are not excluded."""
+    return 0 if node.excluded else len(node.text) + sum(map(_n_chars, node.children))
+
+
 def align(page: Node, reference: Node) -> list[tuple[Node, Node]]:
     """Pairs of matching texts of two trees with the same root tag, by simple tree matching."""
     return _match(page, reference)[1]
@@ -204,25 +210,29 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     n_chars = F.length(F.array_join("references", ""))
     small = (references.agg(F.sum(n_chars)).first()[0] or 0) <= MAX_BROADCAST_CHARS
 
-    @F.pandas_udf("array<struct<text:string,slots:array<int>,excluded:boolean>>")
-    def read(html: pd.Series, references: pd.Series) -> pd.Series:
+    @F.pandas_udf("version_of int, blocks array<struct<text:string,slots:array<int>,excluded:boolean>>")
+    def read(html: pd.Series, references: pd.Series) -> pd.DataFrame:
         rows = []
         for page, models in zip(html, references):
             root, texts = blocks(page)
-            slots = [[] for _ in texts]
+            slots, version_of = [[] for _ in texts], None
             for k, model in enumerate(models if models is not None else []):
-                for a, b in align(root, _reference(model)):
-                    if a.text == b.text:  # a slot is a reference block whose text recurs in this page
-                        slots[a.number].append(b.number * N_REFERENCES + k)
-            rows.append([{"text": t.text, "slots": slots[t.number], "excluded": t.excluded} for t in texts])
-        return pd.Series(rows, dtype=object)
+                reference = _reference(model)
+                shared = [(a, b) for a, b in align(root, reference) if a.text == b.text]
+                for a, b in shared:  # a slot is a reference block whose text recurs in this page
+                    slots[a.number].append(b.number * N_REFERENCES + k)
+                n_shared = sum(len(a.text) for a, _ in shared if not a.excluded)
+                if version_of is None and 2 * n_shared > max(_n_chars(root), _n_chars(reference)):
+                    version_of = k
+            rows.append((version_of, [{"text": t.text, "slots": slots[t.number], "excluded": t.excluded} for t in texts]))
+        return pd.DataFrame(rows, columns=["version_of", "blocks"]).astype({"version_of": "Int32"})
 
     joined = pages.join(F.broadcast(references) if small else references, "host", "left")
     own = F.filter("blocks", lambda b: ~b["excluded"] & (F.size(b["slots"]) == 0))
     longest = F.array_max(F.transform(own, lambda b: F.struct(F.length(b["text"]), b["text"])))
     aligned = materialize(
-        joined.select("page_id", "url", "host", read("html", "references").alias("blocks"))
-        .withColumn("article", F.xxhash64(longest)),
+        joined.select("page_id", "url", "host", read("html", "references").alias("read")).select("page_id", "url", "host", "read.*")
+        .withColumn("article", F.coalesce(F.col("version_of").cast("long"), F.xxhash64(longest))),
         "page-blocks",
     )
 

@@ -127,6 +127,16 @@ def test_a_stub_does_not_hide_the_template(spark):
     assert (texts[3], texts[9]) == ("T3\n\nA text of its own about 3 things", "")
 
 
+def test_versions_of_one_article_are_no_template(spark):
+    """One article in versions that each have another paragraph edited."""
+    parts = [f"Paragraph {name} tells its own part of the story" for name in "abcdef"]
+    versions = [["Title", *(part + " (edited)" * (i == k) for i, part in enumerate(parts))] for k in range(6)]
+    rows = [(k, "http://a.org/x", "<html><body>" + "".join(f"<p>{part}</p>" for part in parts) + "</body></html>") for k, parts in enumerate(versions)]
+    for n in (3, 6):
+        pages = spark.createDataFrame(rows[:n], "page_id long, url string, html string")
+        assert {r.page_id: r.text for r in html_extract.extract(pages).collect()} == {k: "\n\n".join(versions[k]) for k in range(n)}
+
+
 def test_only_whole_names_exclude_and_never_the_article():
     def kept(html):
         return [node.text for node in html_extract.blocks(html)[1] if not node.excluded]
