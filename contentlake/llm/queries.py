@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, lm_score, pii, quality_rules, sentencepiece_codec, simhash, url_filter
 from contentlake.session import materialize
 
-#: Site rules (host, path, verdict) and host words that mark unwanted sites.
+#: Site rules (host, path, verdict), and by category the host words that mark unwanted sites.
 SITE_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-BLOCKED_WORDS = ("adult", "betting", "casino", "pills", "porn", "spam", "viagra")
+BLOCKED_WORDS = {
+    "gambling": "bet bets betting bettor bookie bookies bookmaker bookmakers baccarat bingo blackjack casino casinos gamble "
+    "gambler gambling jackpot jackpots lotto lottery poker roulette slots sportsbook sportsbooks wager wagers wagering",
+    "adverts and tracking": "ad ads adserver adservers adservice advert adverts advertise advertisement advertisements advertiser "
+    "advertisers advertising adtech affiliate affiliates banners beacon clickbank clicktrack doubleclick popunder popups retargeting "
+    "telemetry track tracker trackers tracking",
+    "adult": "adult adults camgirl camgirls camsex erotic erotica escort escorts fetish hentai hookup hookups milf nude nudes "
+    "porn porno pornos pornography sex sexcam sexcams sexy stripper strippers webcamsex xxx",
+    "pharmacy": "cialis drugstore levitra pharma pharmacies pharmacy pill pills steroids tramadol valium viagra xanax",
+    "spam": "clickbait freebies getrich giveaway giveaways malware phishing scam scams spam spammer spammers spamming warez",
+}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,7 +48,9 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every page's URL, with the site rule that decided it."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    rules = [url_filter.site_rule(*rule) for rule in SITE_RULES] + [url_filter.word_rule(word, "block") for word in BLOCKED_WORDS]
+    rules = [url_filter.site_rule(*rule) for rule in SITE_RULES] + [
+        url_filter.word_rule(word, "block") for words in BLOCKED_WORDS.values() for word in words.split()
+    ]
     judged = url_filter.judge_urls(pages, url_filter.rule_table(spark, rules))
     host, path = url_filter.host_and_path(F.col("url"))
     return pages.join(judged, "url", "left").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from contentlake.llm import (
-    chat_format, decontaminate, graph, html_extract, line_dedup, lm_score, pii, quality_rules, sentencepiece_codec,
+    chat_format, decontaminate, graph, html_extract, line_dedup, lm_score, pii, quality_rules, queries, sentencepiece_codec,
     simhash, url_filter,
 )
 
@@ -110,6 +110,16 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(table.limit(0), url_filter.rule_table(spark, rules)).count() == 0
 
 
+def test_unwanted_hosts_of_every_category_are_blocked(spark, tmp_path):
+    """Hosts made up for the test."""
+    unwanted = ["free-bets.example.com", "m.ads-track.example.com", "poker.example.com", "xxx.example.com", "my-pharmacy.example.com", "scams.example.com"]
+    wanted = ["alphabets.example.com", "loads.example.com", "soundtrack.example.com", "essex.example.com"]
+    rows = [(i, f"http://{host}/a") for i, host in enumerate(unwanted + wanted)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = {r.host: r.verdict for r in queries.filter_urls(spark, str(tmp_path)).collect()}
+    assert judged == {**dict.fromkeys(unwanted, "block"), **dict.fromkeys(wanted, "allow")}
+
+
 def test_html_extraction_learns_templates(spark):
     page = "<html><body><div>Welcome to this site</div><nav>Menu</nav><h1>T{0}</h1><p>Text &amp; more {0}<br>x<p>End {0}</p><div class='ad'>Buy {0}</div></body></html>"
     rows = [(i, "http://a.org/x", page.format(i)) for i in range(6)]
