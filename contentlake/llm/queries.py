@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import chat_format, decontaminate, html_extract, line_dedup, lm_score, pii, quality_rules, sentencepiece_codec, simhash, url_filter
+from contentlake.llm import (
+    chat_format, decontaminate, html_extract, line_dedup, lm_score, periodic_runs, pii, quality_classifier, quality_rules,
+    sentencepiece_codec, simhash, turn_repair, url_filter,
+)
 from contentlake.session import materialize
 
 #: Site rules (host, path, verdict), and by category the host words that mark unwanted sites.
@@ -34,6 +37,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: Documents whose checksum has this remainder are held out of training; a score from here on predicts good quality.
+HELD_OUT_OF, GOOD_SCORE = 5, 0.3
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
@@ -132,3 +139,38 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How expected every document's words are, given the rest of the corpus."""
     return lm_score.score(_table(spark, tables_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels that aren't held out."""
+
+    def held_out(id_col: str = "doc_id") -> Column:
+        return F.crc32(F.col(id_col).cast("string")) % HELD_OUT_OF == 0
+
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    examples = quality_classifier.examples(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+    model = quality_classifier.train(examples)
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def collapse_repetitions(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the strongest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    length, period = F.col("strongest.length"), F.col("strongest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", length.alias("length"), period.alias("period"),
+        ((1000 * length - (1000 * length) % period) / period).cast("long").alias("exponent_milli"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"), _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def repair_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every conversation's faults, the edits that repair its structure, and a digest of the result."""
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    found = turn_repair.repair_conversations(turns, conversations)
+    return found.select(
+        "conv_id", "gaps", *turn_repair.FAULTS, "illegal", "cost", "audit", _digest(F.array_join(lines, "\n")).alias("repaired_sha256")
+    )
