@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +40,40 @@ def like_pattern(keyword: str) -> str:
 
 def matches(col: Column, keyword: str, ignore_case: bool = False) -> Column:
     """``col`` matches the search keyword (see :func:`like_pattern`)."""
-    pattern = like_pattern(keyword)
+    pattern = F.lit(like_pattern(keyword))
     if ignore_case:
-        return F.rlike(col, F.lit(_folded_regex(pattern)))
-    return F.like(col, F.lit(pattern), F.lit("\\"))
+        return F.like(fold_case(col), fold_case(pattern), F.lit("\\"))
+    return F.like(col, pattern, F.lit("\\"))
 
 
-def _folded_regex(pattern: str) -> str:
-    """A LIKE pattern as a regular expression that compares letters by Unicode simple case folding.
+def pattern_tokens(keyword: Column) -> Column:
+    """The pieces of every keyword's LIKE pattern: ``%``, ``_``, and single characters, escaped where needed.
 
-    ILIKE lower-cases whole strings, which changes a Greek sigma at the end of a word.
+    Joined, they make the pattern of :func:`like_pattern`, but for repeated ``%`` that mean the same.
     """
-    wildcards = {"%": ".*", "_": "."}
-    pieces = re.findall(r"\\.|.", pattern, re.DOTALL)
-    return r"(?siu)\A" + "".join(wildcards.get(piece, rf"\x{{{ord(piece[-1]):x}}}") for piece in pieces) + r"\z"
+    pieces = F.regexp_extract_all(F.concat(F.lit("%"), keyword, F.lit("%")), F.lit(r"(?s)\\[%_\\]|."), 0)
+    kept = F.filter(pieces, lambda piece: piece != "\\")
+    return F.filter(F.transform(kept, lambda piece, i: F.when((piece == "%") & F.get(kept, i - 1).eqNullSafe("%"), "").otherwise(piece)), lambda piece: piece != "")
+
+
+@lru_cache(maxsize=1)
+def _folded_letters() -> tuple[str, str]:
+    """All letters that simple case folding changes, and what it makes of them."""
+    before, after = [], []
+    for letter in map(chr, range(0x110000)):
+        folded = next((form for form in (letter.casefold(), letter.lower()) if len(form) == 1), letter)
+        if folded != letter:
+            before.append(letter)
+            after.append(folded)
+    return "".join(before), "".join(after)
+
+
+def fold_case(col: Column) -> Column:
+    """``col`` with letters that differ only in case made equal, one by one (Unicode simple case folding).
+
+    Unlike ``lower``, this treats a letter the same wherever it stands, a Greek sigma at the end of a word too.
+    """
+    return F.translate(col, *_folded_letters())
 
 
 def tag_pieces(df: DataFrame, tags_col: str = "tags", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -71,15 +91,16 @@ def join_tags(names: Column) -> Column:
     return F.coalesce(F.array_join(names, ","), F.lit(""))
 
 
-# White space trimmed from cookie names and values: the Unicode White_Space characters
+# White space: the Unicode White_Space characters
 # (tab, line feed, vertical tab, form feed, carriage return, space, next line, no-break space,
 # ogham space mark, the en quad to hair space range, line and paragraph separators, narrow
 # no-break space, medium mathematical space, ideographic space).
-_WS = "[\\t\\n\\x{0B}\\f\\r\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_SPACES = "\\t\\n\\x{0B}\\f\\r\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 
 
-def _trim_ws(col: Column) -> Column:
-    return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
+def trim_spaces(col: Column) -> Column:
+    """``col`` without white space at its ends (any Unicode white space)."""
+    return F.regexp_replace(col, rf"\A[{_SPACES}]+|[{_SPACES}]+\z", "")
 
 
 def cookie_value(header: Column, name: str) -> Column:
@@ -90,8 +111,8 @@ def cookie_value(header: Column, name: str) -> Column:
     """
     items = F.split(header, ";", -1)
     pairs = F.transform(items, lambda it: F.split(it, "=", -1))
-    kept = F.filter(pairs, lambda p: (F.size(p) == 2) & (_trim_ws(p[0]) == F.lit(name)))
-    return F.when(F.size(kept) > 0, _trim_ws(F.get(kept, 0)[1]))
+    kept = F.filter(pairs, lambda p: (F.size(p) == 2) & (trim_spaces(p[0]) == F.lit(name)))
+    return F.when(F.size(kept) > 0, trim_spaces(F.get(kept, 0)[1]))
 
 
 def dateline_text(epoch_seconds: Column, zone: str = SITE_TIME_ZONE) -> Column:

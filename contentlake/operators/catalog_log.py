@@ -91,6 +91,8 @@ def decide(cat: Catalog, catalog_changes: DataFrame) -> DataFrame:
     df = requests.join(targets, ["entity", "target_id"], "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
     held = rows.where(F.col("key").isNotNull()).select("entity", F.col("key").alias("_claim")).distinct().withColumn("_held", F.lit(True))
     df = df.join(held, ["entity", "_claim"], "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
+    # What follows looks at the requests again and again; from here on they don't need the catalog.
+    df = materialize(df, "requests")
 
     # Creates: taken keys, invalid rows, then the lowest seq per key.
     df = _flag_in_group(df, ["entity", "_claim"], ok_shape & is_create & ~F.col("_held") & F.col("_valid"), F.min, "_first")

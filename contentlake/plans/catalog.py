@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.operators import fields, listings, lookups, views
+from contentlake.operators import fields, listings, lookups, searches, views, word_index
+from contentlake.operators import tag_suggestions as suggestions
 from contentlake.session import fresh_dir
 from contentlake.sources.tables import Catalog, read_table
 
@@ -188,3 +189,30 @@ def cookie_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published listing rows encoded as JSON, decoded, and checked for loss."""
     return fields.json_roundtrip(_cat(spark, tables_dir))
+
+
+def topic_search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search of the search log with the page that it asked for."""
+    return searches.answer_searches(_cat(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
+def _stored_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "word-index")
+    word_index.write_word_index(word_index.word_index(_cat(spark, tables_dir)), path)
+    return word_index.read_word_index(spark, path)
+
+
+def article_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of every published article, stored so that one word's rows can be read alone."""
+    return _stored_word_index(spark, tables_dir)
+
+
+def content_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published articles that hold the words of each article search, best matches first."""
+    index = _stored_word_index(spark, tables_dir)
+    return word_index.content_search(_cat(spark, tables_dir), index, read_table(spark, tables_dir, "search_requests"))
+
+
+def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live tags that the text of a published article names but that it doesn't carry."""
+    return suggestions.tag_suggestions(_cat(spark, tables_dir))

@@ -3,20 +3,20 @@ fresh folder, and returns the per-request outcomes."""
 
 from __future__ import annotations
 
-import json
-from hashlib import md5
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import tag_pieces
 from contentlake.operators import articles, catalog_log, changes, constraints
+from contentlake.operators import tag_merge as tag_merging
 from contentlake.operators.batches import distinct_requests, next_ids
 from contentlake.operators.content import render_corpus
-from contentlake.session import fresh_dir, work_root
-from contentlake.sources import ingest, snapshot
+from contentlake.session import fresh_dir
+from contentlake.sources import backup, ingest, snapshot
 from contentlake.sources.schemas import CATALOG_TABLES
-from contentlake.sources.tables import Catalog, current_locations, read_table, switch_readers, table_path
+from contentlake.sources.tables import Catalog, current_version, read_table, switch_readers, table_path
 
 
 def _inputs(spark: SparkSession, tables_dir: str, log: str) -> tuple[Catalog, DataFrame]:
@@ -32,22 +32,22 @@ def _write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame])
     return folder
 
 
-def catalog_store(spark: SparkSession, tables_dir: str) -> str:
-    """Where readers of the catalog in ``tables_dir`` find out which tables are current."""
-    return f"{work_root(spark)}/catalog-store/{md5(tables_dir.encode()).hexdigest()}"
+def _apply(
+    spark: SparkSession, tables_dir: str, store: str | None, label: str, work: Callable[[Catalog, DataFrame], changes.Change],
+    log: str = "catalog_changes",
+) -> DataFrame:
+    """Apply a batch to the current catalog, write outcomes and changed tables, then switch readers to them.
 
-
-def _finish(spark: SparkSession, tables_dir: str, label: str, change: changes.Change) -> DataFrame:
-    """Write outcomes and changed tables to a fresh folder, then switch readers to them.
-
-    Readers use :meth:`Catalog.load_current`. They see all tables of a change at once, and tables
-    that it left alone where they were before.
+    Readers of ``store`` (see :meth:`Catalog.load_current`) see all tables of a change at once. A job starts from
+    the version that they see, and is refused if another job switches them meanwhile, so no change undoes
+    another. A new store begins with the catalog in ``tables_dir``; without ``store``, each run has its own.
     """
+    store = store or fresh_dir(spark, "catalog-store")
+    version, locations = current_version(spark, store)
+    locations = locations or {name: tables_dir for name in CATALOG_TABLES}
+    change = work(Catalog.load_from(spark, locations), read_table(spark, tables_dir, log))
     folder = _write_tables(spark, label, {**change.tables, "outcomes": change.outcomes})
-    store = catalog_store(spark, tables_dir)
-    before = {name: tables_dir for name in CATALOG_TABLES} | current_locations(spark, store)
-    changed = {name: folder for name in change.tables if name in CATALOG_TABLES}
-    switch_readers(spark, store, json.dumps(before | changed))
+    switch_readers(spark, store, version, locations | {name: folder for name in change.tables if name in CATALOG_TABLES})
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
@@ -58,64 +58,54 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_ids(creates, cat.tag, "int").select("seq", F.col("new_id").alias("id"))
 
 
-def subject_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_create(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Create series from the back-office log; one outcome per request."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "subject_create", changes.subject_create(cat.subject, log))
+    return _apply(spark, tables_dir, store, "subject_create", lambda cat, log: changes.subject_create(cat.subject, log))
 
 
-def subject_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_update(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Update series from the back-office log, refusing slugs held by others."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "subject_update", changes.subject_update(cat.subject, log))
+    return _apply(spark, tables_dir, store, "subject_update", lambda cat, log: changes.subject_update(cat.subject, log))
 
 
-def tag_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tag_create(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Create tags from the back-office log; one outcome per request."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "tag_create", changes.tag_create(cat.tag, log))
+    return _apply(spark, tables_dir, store, "tag_create", lambda cat, log: changes.tag_create(cat.tag, log))
 
 
-def tag_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tag_rename(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Rename tags from the back-office log, refusing names held by others."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "tag_rename", changes.tag_rename(cat.tag, log))
+    return _apply(spark, tables_dir, store, "tag_rename", lambda cat, log: changes.tag_rename(cat.tag, log))
 
 
-def admin_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admin_create(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Create non-system accounts from the back-office log."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "admin_create", changes.admin_create(cat.admin_account, log))
+    return _apply(spark, tables_dir, store, "admin_create", lambda cat, log: changes.admin_create(cat.admin_account, log))
 
 
-def admin_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admin_update(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Replace password hashes from the back-office log."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "admin_update", changes.admin_update(cat.admin_account, log))
+    return _apply(spark, tables_dir, store, "admin_update", lambda cat, log: changes.admin_update(cat.admin_account, log))
 
 
-def soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+def soft_delete(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Delete or restore series and tags, without cascading to articles."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "soft_delete", changes.soft_delete(cat.subject, cat.tag, log))
+    return _apply(spark, tables_dir, store, "soft_delete", lambda cat, log: changes.soft_delete(cat.subject, cat.tag, log))
 
 
-def admin_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admin_soft_delete(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Delete or restore accounts, skipping system accounts."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "admin_soft_delete", changes.admin_soft_delete(cat.admin_account, log))
+    return _apply(spark, tables_dir, store, "admin_soft_delete", lambda cat, log: changes.admin_soft_delete(cat.admin_account, log))
 
 
-def topic_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_soft_delete(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Delete or restore articles together with all their links."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "topic_soft_delete", changes.topic_soft_delete(cat.topic, cat.topic_tag, log))
+    return _apply(spark, tables_dir, store, "topic_soft_delete", lambda cat, log: changes.topic_soft_delete(cat.topic, cat.topic_tag, log))
 
 
-def apply_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_catalog_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Apply the whole back-office log; one outcome per request."""
-    cat, log = _inputs(spark, tables_dir, "catalog_changes")
-    return _finish(spark, tables_dir, "apply_catalog_changes", catalog_log.apply_catalog_changes(cat, log))
+    return _apply(spark, tables_dir, store, "apply_catalog_changes", catalog_log.apply_catalog_changes)
 
 
 def content_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,16 +138,19 @@ def topic_tag_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, folder, "topic_tag")
 
 
-def publish_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_topics(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Apply the article create requests; one outcome per request."""
-    cat, log = _inputs(spark, tables_dir, "topic_changes")
-    return _finish(spark, tables_dir, "publish_topics", articles.publish_topics(cat, log))
+    return _apply(spark, tables_dir, store, "publish_topics", articles.publish_topics, "topic_changes")
 
 
-def revise_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revise_topics(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Apply the article update requests; one outcome per request."""
-    cat, log = _inputs(spark, tables_dir, "topic_changes")
-    return _finish(spark, tables_dir, "revise_topics", articles.revise_topics(cat, log))
+    return _apply(spark, tables_dir, store, "revise_topics", articles.revise_topics, "topic_changes")
+
+
+def tag_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge live tags that differ only in letter case or outer white space; one row per merged tag."""
+    return _apply(spark, tables_dir, store, "tag_merge", lambda cat, log: tag_merging.tag_merge(cat.tag, cat.topic_tag))
 
 
 def change_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,3 +177,11 @@ def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the catalog to a fresh folder, restore it and compare."""
     return snapshot.snapshot_roundtrip(spark, Catalog.load(spark, tables_dir), fresh_dir(spark, "snapshot"))
+
+
+def incremental_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save what the back-office log changes in the catalog, and restore the catalog from that; counts per table."""
+    cat, log = _inputs(spark, tables_dir, "catalog_changes")
+    folder = _write_tables(spark, "changed-catalog", catalog_log.apply_catalog_changes(cat, log).tables)
+    current = Catalog.load_from(spark, {name: folder for name in CATALOG_TABLES})
+    return backup.incremental_backup(spark, tables_dir, current, fresh_dir(spark, "incremental-backup"))

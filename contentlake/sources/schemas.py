@@ -41,6 +41,7 @@ REDEEM_REQUESTS = _schema(("seq", L), ("ts", TS), ("tokens", S), ("verified", B)
 ADMIN_REQUESTS = _schema(
     ("seq", L), ("ts", TS), ("method", S), ("path", S), ("cookie", S), ("username", S), ("issued_token", S),
 )
+SEARCH_REQUESTS = _schema(("seq", L), ("ts", TS), ("scope", S), ("keyword", S), ("is_del", B), ("page", L))
 
 CATALOG_TABLES = ("subject", "topic", "topic_content", "tag", "topic_tag", "admin_account")
 
@@ -57,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "hidden_blocks": HIDDEN_BLOCKS,
     "redeem_requests": REDEEM_REQUESTS,
     "admin_requests": ADMIN_REQUESTS,
+    "search_requests": SEARCH_REQUESTS,
 }
 
 # Primary key of each catalog table, in column order.

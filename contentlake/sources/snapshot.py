@@ -15,7 +15,7 @@ from contentlake.sources.schemas import CATALOG_TABLES
 from contentlake.sources.tables import Catalog, read_table
 
 
-def _compare(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
+def compare_rows(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
     """One row: the table's name, the rows of both sides, and whether they hold the same multiset."""
     marked = source.withColumn("_side", F.lit(0)).unionByName(restored.withColumn("_side", F.lit(1)))
     counts = marked.groupBy(*source.columns).agg(
@@ -43,5 +43,5 @@ def snapshot_roundtrip(spark: SparkSession, cat: Catalog, folder: str) -> DataFr
     snapshot(cat, folder)
     return reduce(
         DataFrame.unionByName,
-        [_compare(getattr(cat, name), read_table(spark, folder, name), name) for name in CATALOG_TABLES],
+        [compare_rows(getattr(cat, name), read_table(spark, folder, name), name) for name in CATALOG_TABLES],
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contentlake.session import exists, list_names, read_text, write_text
 from contentlake.sources.schemas import CATALOG_TABLES, SCHEMAS
 
 
@@ -35,11 +36,15 @@ class Catalog:
     def load(cls, spark: SparkSession, folder: str) -> "Catalog":
         return cls(**{name: read_table(spark, folder, name) for name in CATALOG_TABLES})
 
+    @classmethod
+    def load_from(cls, spark: SparkSession, locations: dict[str, str]) -> "Catalog":
+        """The catalog whose tables lie in the given folders, one per table."""
+        return cls(**{name: read_table(spark, locations[name], name) for name in CATALOG_TABLES})
+
     @classmethod
     def load_current(cls, spark: SparkSession, store: str) -> "Catalog":
         """The catalog that readers of ``store`` are switched to."""
-        locations = current_locations(spark, store)
-        return cls(**{name: read_table(spark, locations[name], name) for name in CATALOG_TABLES})
+        return cls.load_from(spark, current_version(spark, store)[1])
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
@@ -56,30 +61,28 @@ class Catalog:
 POINTERS = "_pointers"
 
 
-def switch_readers(spark: SparkSession, store: str, folder: str) -> None:
-    """Point readers of the catalog store ``store`` at ``folder`` (written completely before).
-
-    For a catalog whose tables live in several folders, this is a JSON map from table to folder.
-
-    Each switch adds a new pointer file; readers follow the newest, so no pointer is rewritten.
-    """
-    from contentlake.session import attempt_id, write_text
+class StaleCatalog(RuntimeError):
+    """Readers were switched while a job ran, so its result would undo the other change."""
 
-    write_text(spark, f"{store.rstrip('/')}/{POINTERS}/{attempt_id()}", folder)
 
+def current_version(spark: SparkSession, store: str) -> tuple[int, dict[str, str]]:
+    """The number of a catalog store's current version, and the folder of each table in it.
 
-def current_locations(spark: SparkSession, store: str) -> dict[str, str]:
-    """The folder of every catalog table for readers of ``store``, empty before the first switch."""
-    pointer = current_folder(spark, store)
-    return json.loads(pointer) if pointer else {}
+    Before the first switch this is version 0, without tables.
+    """
+    names = sorted(list_names(spark, f"{store.rstrip('/')}/{POINTERS}"))
+    if not names:
+        return 0, {}
+    return int(names[-1]), json.loads(read_text(spark, f"{store.rstrip('/')}/{POINTERS}/{names[-1]}"))
 
 
-def current_folder(spark: SparkSession, store: str) -> str | None:
-    """The folder readers of ``store`` currently use (``None`` before the first switch)."""
-    from contentlake.session import list_names, read_text
+def switch_readers(spark: SparkSession, store: str, version: int, locations: dict[str, str]) -> None:
+    """Add the version that follows ``version``; its tables must have been written completely before.
 
-    names = sorted(list_names(spark, f"{store.rstrip('/')}/{POINTERS}"))
-    if not names:
-        return None
-    text = read_text(spark, f"{store.rstrip('/')}/{POINTERS}/{names[-1]}")
-    return text.strip() if text else None
+    A version is a small file that is created once and never rewritten. If another job has added that
+    version already, this one is refused: it started from tables that are no longer current.
+    """
+    pointer = f"{store.rstrip('/')}/{POINTERS}/{version + 1:010d}"
+    if exists(spark, pointer):
+        raise StaleCatalog(f"{store} has a version {version + 1} already")
+    write_text(spark, pointer, json.dumps(locations))

@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 
 from contentlake.functions.markdown import render_markdown
 from contentlake.functions.text import matches, to_int
-from contentlake.operators import content, sessions
+from contentlake.operators import constraints, content, sessions
 from contentlake.plans import catalog, changes
-from contentlake.sources.tables import Catalog
+from contentlake.sources.tables import Catalog, StaleCatalog, current_version, switch_readers
 from tests.builders import at, table
 from tests.conftest import data_dir
 
 
-def test_readers_see_all_tables_after_each_change(spark):
-    tables_dir = data_dir("sf0.001")
-    store = changes.catalog_store(spark, tables_dir)
-    made = changes.publish_topics(spark, tables_dir).where("status = 'ok'").count()
+def test_changes_in_a_row_keep_each_other(spark, tmp_path):
+    tables_dir, store = data_dir("sf0.001"), str(tmp_path / "store")
     before = Catalog.load(spark, tables_dir)
-    assert Catalog.load_current(spark, store).topic.count() == before.topic.count() + made
-    added = changes.subject_create(spark, tables_dir).where("status = 'ok'").count()
-    current = Catalog.load_current(spark, store)
-    assert current.topic.count() == before.topic.count() + made
-    assert current.subject.count() == before.subject.count() + added
-    assert current.admin_account.count() == before.admin_account.count()
+    made = changes.publish_topics(spark, tables_dir, store).where("status = 'ok'").count()
+    assert made and Catalog.load_current(spark, store).topic.count() == before.topic.count() + made
+    added = changes.tag_create(spark, tables_dir, store).where("status = 'ok'").count()
+    tags = Catalog.load_current(spark, store).tag.count()
+    assert tags >= before.tag.count() + added
+    changes.revise_topics(spark, tables_dir, store)
+    after = Catalog.load_current(spark, store)
+    assert after.topic.count() == before.topic.count() + made and after.tag.count() >= tags
+    assert constraints.constraint_report(after).count() == 0
+
+
+def test_a_job_that_another_overtook_is_refused(spark, tmp_path):
+    switch_readers(spark, str(tmp_path), 0, {"tag": "a"})
+    with pytest.raises(StaleCatalog):
+        switch_readers(spark, str(tmp_path), 0, {"tag": "b"})
+    switch_readers(spark, str(tmp_path), 1, {"tag": "c"})
+    assert current_version(spark, str(tmp_path)) == (2, {"tag": "c"})
 
 
 def test_manifest_of_a_site_without_articles(spark, tmp_path):
