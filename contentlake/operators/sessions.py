@@ -51,23 +51,22 @@ def _audit(
     admin_requests: DataFrame,
     ttl_seconds: int,
     cookie_name: str,
-    starts: DataFrame | None = None,
-    ends: DataFrame | None = None,
+    sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Audited requests with method, status and the login they fall under (``login_ts``).
 
-    Logins and logouts come from ``admin_requests`` unless given (``token, login_ts`` and
-    ``token, logout_ts``), which lets a caller audit a slice of the log against all sessions.
+    Sessions come from ``admin_requests`` unless given (see :func:`closed_logins`), which lets a
+    caller audit a slice of the log against all sessions.
     """
     audited = _requests(admin_requests, cookie_name).where(F.col("path").startswith("/admin")).select(
         "seq", "ts", "method", "path", "token"
     )
     has_token = F.col("token").isNotNull() & (F.col("token") != "")
-    starts = logins(admin_requests) if starts is None else starts
-    ends = logouts(admin_requests, cookie_name) if ends is None else ends
+    if sessions is None:
+        sessions = closed_logins(logins(admin_requests), logouts(admin_requests, cookie_name))
     matched = (
         audited.where(has_token)
-        .join(closed_logins(starts, ends), "token", "inner")
+        .join(sessions, "token", "inner")
         .where(F.col("login_ts") <= F.col("ts"))
         .groupBy("seq")
         .agg(F.max(F.struct("login_ts", "closed_at")).alias("_login"))
@@ -90,11 +89,10 @@ def session_audit(
     admin_requests: DataFrame,
     ttl_seconds: int = SESSION_TTL_SECONDS,
     cookie_name: str = SESSION_COOKIE,
-    starts: DataFrame | None = None,
-    ends: DataFrame | None = None,
+    sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Each audited request (path under ``/admin``) with its session status."""
-    return _audit(admin_requests, ttl_seconds, cookie_name, starts, ends).select("seq", "ts", "path", "token", "status")
+    return _audit(admin_requests, ttl_seconds, cookie_name, sessions).select("seq", "ts", "path", "token", "status")
 
 
 def session_summary(admin_requests: DataFrame, ttl_seconds: int = SESSION_TTL_SECONDS, cookie_name: str = SESSION_COOKIE) -> DataFrame:

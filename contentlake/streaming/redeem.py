@@ -1,10 +1,10 @@
 """Streaming redemption of hidden blocks.
 
-Per batch, requests more than one block lifetime behind the log's progress are dropped and
-listed apart; the others become candidates (verified, in-time asks for known tokens). A block's
-winner is the smallest ``(ts, seq, position)`` candidate. Once the progress has passed the end
-of a block's lifetime by a further lifetime, no later request can still claim it: its winner is
-final, written out, and the token needs no more attention.
+Requests more than one block lifetime behind the log's progress are dropped and listed apart. The others become
+candidates: verified, in-time asks for known tokens. The state holds the best candidate so far, the one with
+the smallest ``(ts, seq, position)``, of every token that can still be claimed. Once the progress has passed
+the end of a block's lifetime by a further lifetime, no later request can be in time: its winner is final, and
+the token leaves the state.
 """
 
 from __future__ import annotations
@@ -16,15 +16,10 @@ from contentlake import BLOCK_TTL_SECONDS
 from contentlake.functions.time import within_ttl
 from contentlake.operators.redemption import request_pieces
 from contentlake.sources.schemas import REDEEM_REQUESTS
-from contentlake.streaming.ledger import HOUR, Ledger, batch_max, hours_between, read_stream, run_available, split_late
+from contentlake.streaming.state import State, last_state, read_all, run_with_state
 
-CANDIDATE_SCHEMA = "token string, ts timestamp, seq long, piece int, issued_at timestamp, close_hour long"
-
-
-def _winners(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("token").agg(F.min(F.struct("ts", "seq", "piece")).alias("_w")).select(
-        "token", F.col("_w.seq").alias("seq")
-    )
+OPEN_SCHEMA = "token string, issued_at timestamp, winner struct<ts:timestamp,seq:long,piece:int>"
+FINAL_SCHEMA = "token string, seq long"
 
 
 def redeem_stream(
@@ -36,40 +31,22 @@ def redeem_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Serve the request stream; returns handed-out blocks ``seq, token, topic_id, pos, tag, content``."""
-    ledger = Ledger(spark, state)
     issued = hidden_blocks.select("token", "issued_at")
     # No later request can be in time once the progress passes issue time plus two lifetimes.
     closes = F.unix_micros("issued_at") + F.lit(2 * ttl_seconds * 1_000_000)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = ledger.prior_max(batch_id)
-        unique = batch.dropDuplicates(["seq"])
-        kept, late = split_late(unique, "seq", "ts", ttl_seconds, prior)
-        ledger.write("dropped", batch_id, late)
-        asks = request_pieces(kept).where(F.col("verified")).withColumn("piece", F.col("piece").cast("int"))
-        candidates = asks.join(issued, "token", "inner").where(within_ttl(F.col("ts"), F.col("issued_at"), ttl_seconds))
-        ledger.write(
-            "candidates", batch_id,
-            candidates.select("token", "ts", "seq", "piece", "issued_at").withColumn("close_hour", F.floor(closes / HOUR)),
-            partition_by=["close_hour"],
-        )
-        latest = batch_max(unique, "ts", prior)
-        ledger.record(batch_id, latest)
-        if latest is None:
-            return
-        lower = -(1 << 62) if prior is None else prior
-        hours = hours_between(ledger.partition_values("candidates", "close_hour"), lower, latest)
-        closing = ledger.read("candidates", CANDIDATE_SCHEMA).where(F.col("close_hour").isin(hours))
-        closing = closing.where((closes > F.lit(lower)) & (closes <= F.lit(latest)))
-        ledger.write("final", batch_id, _winners(closing))
+    def step(before: State, requests: DataFrame, latest: int) -> dict[str, DataFrame]:
+        asks = request_pieces(requests).where("verified").join(issued, "token").where(within_ttl(F.col("ts"), F.col("issued_at"), ttl_seconds))
+        new = asks.select("token", "issued_at", F.struct("ts", "seq", F.col("piece").cast("int").alias("piece")).alias("winner"))
+        best = before.read("open", OPEN_SCHEMA).unionByName(new).groupBy("token", "issued_at").agg(F.min("winner").alias("winner"))
+        return {"final": best.where(closes <= latest).select("token", "winner.seq"), "open": best.where(closes > latest)}
 
-    run_available(read_stream(spark, source, REDEEM_REQUESTS, files_per_batch), handle, f"{state}/checkpoint", "redeem_stream")
-    final = ledger.read("final", "token string, seq long").drop("batch_id")
-    pending = _winners(ledger.read("candidates", CANDIDATE_SCHEMA).join(final.select("token"), "token", "left_anti"))
-    return final.unionByName(pending).join(hidden_blocks, "token", "inner").select(
+    run_with_state(spark, source, REDEEM_REQUESTS, state, "redeem_stream", ttl_seconds, step, files_per_batch)
+    still_open = last_state(spark, state).read("open", OPEN_SCHEMA).select("token", "winner.seq")
+    return read_all(spark, state, "final", FINAL_SCHEMA).unionByName(still_open).join(hidden_blocks, "token").select(
         "seq", "token", "topic_id", "pos", "tag", "content"
     )
 
 
 def dropped_requests(spark: SparkSession, state: str) -> DataFrame:
-    return Ledger(spark, state).read("dropped", "seq long, ts timestamp, tokens string, verified boolean")
+    return read_all(spark, state, "dropped", "seq long, ts timestamp, tokens string, verified boolean").dropDuplicates(["seq"])

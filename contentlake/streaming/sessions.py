@@ -1,68 +1,64 @@
 """Streaming session audit over the back-office access log.
 
-Rows more than one session lifetime behind the log's progress are dropped and listed apart.
-A request's status depends only on logins and logouts at or before its own time, all of which
-have arrived once the progress is more than a lifetime past it; such requests are audited and
-written as final in the batch where that happens. Rows are stored partitioned by the hour in
-which they become final, and logins and logouts are kept as compact stores, so each batch reads
-only the rows it finalizes.
+Rows more than one session lifetime behind the log's progress are dropped and listed apart. A request's status
+depends only on logins and logouts at or before its own time, all of which have arrived once the progress is
+more than a lifetime past it. Then the request is audited, written as final, and forgotten.
+
+The state holds requests that wait for this, the logins and logouts of the last lifetime, and of older logins
+the last one of each token: without it, an expired session could not be told from an unknown token.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake import SESSION_COOKIE, SESSION_TTL_SECONDS
-from contentlake.operators.sessions import logins, logouts, session_audit
+from contentlake.operators.sessions import closed_logins, logins, logouts, session_audit
 from contentlake.sources.schemas import ADMIN_REQUESTS
-from contentlake.streaming.ledger import HOUR, Ledger, batch_max, hours_between, read_stream, run_available, split_late
+from contentlake.streaming.state import State, last_state, read_all, run_with_state
 
-ROW_SCHEMA = "seq long, ts timestamp, method string, path string, cookie string, username string, issued_token string, close_hour long"
+ROW_SCHEMA = "seq long, ts timestamp, method string, path string, cookie string, username string, issued_token string"
 AUDIT_SCHEMA = "seq long, ts timestamp, path string, token string, status string"
-LOGIN_SCHEMA = "token string, login_ts timestamp"
+LOGIN_SCHEMA = "token string, login_ts timestamp, closed_at timestamp"
 LOGOUT_SCHEMA = "token string, logout_ts timestamp"
-RAW_COLUMNS = ["seq", "ts", "method", "path", "cookie", "username", "issued_token"]
+
+
+def _closed(before: State, new_logins: DataFrame, ends: DataFrame) -> DataFrame:
+    """All logins of the state and new ones, each with its earliest logout so far."""
+    known = before.read("logins", LOGIN_SCHEMA)
+    starts = known.select("token", "login_ts").unionByName(new_logins.select("token", "login_ts"))
+    both = closed_logins(starts, ends).unionByName(known)
+    return both.groupBy("token", "login_ts").agg(F.min("closed_at").alias("closed_at"))
 
 
 def session_stream(
     spark: SparkSession, source: str, state: str, ttl_seconds: int = SESSION_TTL_SECONDS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Audit the stream; returns ``seq, ts, path, token, status`` for every kept audited request."""
-    ledger = Ledger(spark, state)
     ttl = ttl_seconds * 1_000_000
-    closes = F.unix_micros("ts") + F.lit(ttl)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = ledger.prior_max(batch_id)
-        unique = batch.dropDuplicates(["seq"])
-        kept, late = split_late(unique, "seq", "ts", ttl_seconds, prior)
-        ledger.write("dropped", batch_id, late)
-        ledger.write("rows", batch_id, kept.withColumn("close_hour", F.floor(closes / HOUR)), partition_by=["close_hour"])
-        ledger.write("logins", batch_id, logins(kept).select("token", "login_ts"))
-        ledger.write("logouts", batch_id, logouts(kept, SESSION_COOKIE))
-        latest = batch_max(unique, "ts", prior)
-        ledger.record(batch_id, latest)
-        if latest is None:
-            return
-        # Requests become final once the progress is strictly more than a lifetime past them.
-        lower = -(1 << 62) if prior is None else prior
-        hours = hours_between(ledger.partition_values("rows", "close_hour"), lower, latest)
-        due = ledger.read("rows", ROW_SCHEMA).where(F.col("close_hour").isin(hours))
-        due = due.where((closes >= F.lit(lower)) & (closes < F.lit(latest))).select(*RAW_COLUMNS)
-        audited = session_audit(
-            due, ttl_seconds, starts=ledger.read("logins", LOGIN_SCHEMA), ends=ledger.read("logouts", LOGOUT_SCHEMA)
-        )
-        ledger.write("final", batch_id, audited)
-
-    run_available(read_stream(spark, source, ADMIN_REQUESTS, files_per_batch), handle, f"{state}/checkpoint", "session_stream")
-    final = ledger.read("final", AUDIT_SCHEMA).drop("batch_id")
-    rest = ledger.read("rows", ROW_SCHEMA).select(*RAW_COLUMNS)
-    pending = session_audit(
-        rest, ttl_seconds, starts=ledger.read("logins", LOGIN_SCHEMA), ends=ledger.read("logouts", LOGOUT_SCHEMA)
-    ).join(final.select("seq"), "seq", "left_anti")
-    return final.unionByName(pending)
+
+    def step(before: State, rows: DataFrame, latest: int) -> dict[str, DataFrame]:
+        ends = before.read("logouts", LOGOUT_SCHEMA).unionByName(logouts(rows, SESSION_COOKIE)).distinct()
+        sessions = _closed(before, logins(rows), ends)
+        waiting = before.read("waiting", ROW_SCHEMA).unionByName(rows.where(F.col("path").startswith("/admin"))).dropDuplicates(["seq"])
+
+        def old(ts: str) -> Column:
+            return F.unix_micros(ts) + ttl < latest
+
+        last_old = sessions.where(old("login_ts")).groupBy("token").agg(F.max(F.struct("login_ts", "closed_at")).alias("_last")).select("token", "_last.*")
+        return {
+            "final": session_audit(waiting.where(old("ts")), ttl_seconds, sessions=sessions),
+            "waiting": waiting.where(~old("ts")),
+            "logins": sessions.where(~old("login_ts")).unionByName(last_old),
+            "logouts": ends.where(~old("logout_ts")),
+        }
+
+    run_with_state(spark, source, ADMIN_REQUESTS, state, "session_stream", ttl_seconds, step, files_per_batch)
+    end = last_state(spark, state)
+    rest = session_audit(end.read("waiting", ROW_SCHEMA), ttl_seconds, sessions=end.read("logins", LOGIN_SCHEMA))
+    return read_all(spark, state, "final", AUDIT_SCHEMA).unionByName(rest)
 
 
 def dropped_rows(spark: SparkSession, state: str) -> DataFrame:
-    return Ledger(spark, state).read("dropped", ", ".join(ROW_SCHEMA.split(", ")[:-1]))
+    return read_all(spark, state, "dropped", ROW_SCHEMA).dropDuplicates(["seq"])

@@ -270,3 +270,29 @@ def test_redeem_stream_drops_requests_beyond_a_lifetime(spark):
     assert dropped == late and len(late) > 0
     kept = requests.where(~F.col("seq").isin(sorted(late)))
     assert _rows(got) == _rows(redemption.redeem_blocks(kept, blocks))
+
+
+def test_stream_states_forget_what_expired(spark):
+    from contentlake.streaming import redeem, sessions as session_stream
+    from contentlake.streaming.state import last_state
+
+    # Made-up tokens: a block is issued, and a session opened, every 10 minutes for a day.
+    blocks = table(spark, "hidden_blocks", [(f"k{i}", i, 0, "p", "c", at(i * 600)) for i in range(144)])
+    asks = table(spark, "redeem_requests", [(i, at(i * 600 + 30), f"k{i}", True) for i in range(144)])
+    log = [(2 * i, at(i * 600), "POST", "/login", None, "ed", f"t{i}") for i in range(144)]
+    log += [(2 * i + 1, at(i * 600 + 60), "GET", "/admin/tag", f"site_session=t{i // 2}", None, None) for i in range(144)]
+    requests = table(spark, "admin_requests", log)
+    tmp = tempfile.mkdtemp(prefix="forget-")
+    listed = []
+    for name, rows, run in (
+        ("redeem", asks, lambda source, state: redeem.redeem_stream(spark, blocks, source, state, files_per_batch=1)),
+        ("sessions", requests, lambda source, state: session_stream.session_stream(spark, source, state, files_per_batch=1)),
+    ):
+        source = _split_into_files(spark, rows, "seq", 12, f"{tmp}/{name}-source")
+        result = _rows(run(source, f"{tmp}/{name}"))
+        assert result == _rows(run(source, f"{tmp}/{name}"))  # a restart
+        assert result == _rows(redemption.redeem_blocks(asks, blocks) if name == "redeem" else sessions.session_audit(requests))
+        end = last_state(spark, f"{tmp}/{name}")
+        listed.append({table_name: end.read(table_name, "token string").count() for table_name in (["open"] if name == "redeem" else ["waiting", "logouts"])})
+    assert 0 < listed[0]["open"] <= 5
+    assert 0 < listed[1]["waiting"] <= 5 and listed[1]["logouts"] == 0

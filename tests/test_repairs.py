@@ -67,6 +67,12 @@ def test_links_are_escaped_once():
     assert '<a href="http://a.org/?b=1&amp;c=2">x</a>' in render_markdown("[x](http://a.org/?b=1&c=2)")
 
 
+def test_emphasis_never_enters_an_address():
+    assert render_markdown("*see* **[a *b*](http://a.org/*b*/**c**) and [d](e)**") == (
+        '<p><em>see</em> <strong><a href="http://a.org/*b*/**c**">a <em>b</em></a> and <a href="e">d</a></strong></p>\n'
+    )
+
+
 def test_a_token_logged_out_many_times(spark):
     # The token, the cookies and the username are made up for the test.
     log = [(0, at(0), "POST", "/login", None, "ed", "tok")]
