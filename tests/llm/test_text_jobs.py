@@ -315,15 +315,37 @@ def test_base_spans():
     ]
 
 
+def contacts(n: int) -> list[tuple[int, str]]:
+    """Contacts and numbers made up for the test."""
+    part = lambda i, k: str(random.Random(i * 31 + k).randrange(100, 1000))
+    return [(i, f"write to u{i}@mail.org or call +1 (555) {part(i, 1)}-{part(i, 2)}9 from 10.1.{i % 200}.7, card 4111 1111 1111 1111 now") for i in range(n)]
+
+
 def test_trees_add_damaged_spans_and_leave_other_numbers(spark):
-    """Contacts and numbers made up for the test, with one mistyped card number."""
-    n = lambda i, k: str(random.Random(i * 31 + k).randrange(100, 1000))
-    rows = [(i, f"write to u{i}@mail.org or call +1 (555) {n(i, 1)}-{n(i, 2)}9 from 10.1.{i % 200}.7, card 4111 1111 1111 1111 now") for i in range(300)]
-    rows += [(900, "she paid with 4111 1111 1111 1112 yesterday"), (901, "on 2024-01-15 10:22 we met"), (902, None)]
-    spans = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    """One mistyped card number, and phone numbers without a country code, also behind other numbers."""
+    texts = {
+        900: ("she paid with card 4111 1111 1111 1112 yesterday", ["4111 1111 1111 1112"]), 901: ("on 2024-01-15 10:22 we met", []), 902: (None, []),
+        903: ("please call (555) 123-4567 now", ["(555) 123-4567"]), 904: ("call 192.168.0.1 (555) 123-4567", ["192.168.0.1", "(555) 123-4567"]),
+        905: ("log 2024-05-01 (555) 123-4567", ["(555) 123-4567"]),
+    }
+    docs = spark.createDataFrame(contacts(300) + [(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
     assert [s.kind for s in spans[5]] == ["email", "phone", "ip", "card"]
-    assert [(s.kind, s.start, s.end) for s in spans[900]] == [("card", 14, 33)]
-    assert spans[901] == spans[902] == []
+    assert {i: [(text or "")[s.start : s.end] for s in spans[i]] for i, (text, _) in texts.items()} == {i: found for i, (_, found) in texts.items()}
+
+
+@pytest.mark.parametrize("n_texts", [1, 3, 80])
+def test_personal_data_in_a_few_often_repeated_texts(spark, n_texts):
+    texts = [text for _, text in contacts(n_texts)]
+    docs = spark.range(6000).select("id", F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % n_texts + 1).cast("int")).alias("text"))
+    found = pii.find_personal_data(docs, id_col="id", max_examples=50)
+    assert found.where(F.size("spans") >= 4).count() == 6000
+
+
+def test_examples_are_limited_exactly(spark):
+    docs = spark.createDataFrame(contacts(200) + contacts(1) * 500, "doc_id long, text string")
+    scanned = docs.select(F.xxhash64("text").alias("text_hash"), F.pandas_udf(pii._scan, pii._SCANNED)("text").alias("out")).select("text_hash", "out.*")
+    assert dict(pii._draw(scanned, 150).groupBy("held_out").count().collect()) == {True: 150, False: 150}
 
 
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
