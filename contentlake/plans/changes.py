@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import tag_pieces
-from contentlake.operators import articles, catalog_log, changes, constraints
+from contentlake.operators import articles, catalog_log, changes, constraints, pages, purge
 from contentlake.operators import tag_merge as tag_merging
 from contentlake.operators.batches import distinct_requests, next_ids
 from contentlake.operators.content import render_corpus
-from contentlake.session import fresh_dir
+from contentlake.session import fresh_dir, materialize
 from contentlake.sources import backup, ingest, snapshot
-from contentlake.sources.schemas import CATALOG_TABLES
+from contentlake.sources.schemas import CATALOG_TABLES, SCHEMAS
 from contentlake.sources.tables import Catalog, current_version, read_table, switch_readers, table_path
 
 
@@ -36,7 +36,7 @@ def _apply(
     spark: SparkSession, tables_dir: str, store: str | None, label: str, work: Callable[[Catalog, DataFrame], changes.Change],
     log: str = "catalog_changes",
 ) -> DataFrame:
-    """Apply a batch to the current catalog, write outcomes and changed tables, then switch readers to them.
+    """Apply a batch (or another table that the job needs) to the current catalog, write outcomes and changed tables, then switch readers to them.
 
     Readers of ``store`` (see :meth:`Catalog.load_current`) see all tables of a change at once. A job starts from
     the version that they see, and is refused if another job switches them meanwhile, so no change undoes
@@ -44,10 +44,10 @@ def _apply(
     """
     store = store or fresh_dir(spark, "catalog-store")
     version, locations = current_version(spark, store)
-    locations = locations or {name: tables_dir for name in CATALOG_TABLES}
-    change = work(Catalog.load_from(spark, locations), read_table(spark, tables_dir, log))
+    locations = {name: tables_dir for name in (*CATALOG_TABLES, "hidden_blocks")} | locations
+    change = work(Catalog.load_from(spark, locations), read_table(spark, locations.get(log, tables_dir), log))
     folder = _write_tables(spark, label, {**change.tables, "outcomes": change.outcomes})
-    switch_readers(spark, store, version, locations | {name: folder for name in change.tables if name in CATALOG_TABLES})
+    switch_readers(spark, store, version, locations | {name: folder for name in change.tables if name in SCHEMAS})
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
@@ -153,6 +153,11 @@ def tag_merge(spark: SparkSession, tables_dir: str, store: str | None = None) ->
     return _apply(spark, tables_dir, store, "tag_merge", lambda cat, log: tag_merging.tag_merge(cat.tag, cat.topic_tag))
 
 
+def catalog_purge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Remove soft-deleted rows for good, with all that hangs on them; one row per removed row."""
+    return _apply(spark, tables_dir, store, "catalog_purge", purge.catalog_purge, "hidden_blocks")
+
+
 def change_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode article requests; accepted and rejected ones are also written apart."""
     log = read_table(spark, tables_dir, "topic_changes")
@@ -185,3 +190,18 @@ def incremental_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _write_tables(spark, "changed-catalog", catalog_log.apply_catalog_changes(cat, log).tables)
     current = Catalog.load_from(spark, {name: folder for name in CATALOG_TABLES})
     return backup.incremental_backup(spark, tables_dir, current, fresh_dir(spark, "incremental-backup"))
+
+
+def refresh_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply both change logs and build the public pages that they alter; one row per new, changed or gone page.
+
+    The pages' documents are written to a fresh folder, and nothing is written for pages that stay as they are.
+    """
+    store = fresh_dir(spark, "catalog-store")
+    apply_catalog_changes(spark, tables_dir, store)
+    publish_topics(spark, tables_dir, store)
+    rewritten = revise_topics(spark, tables_dir, store).where("status = 'ok'").select("id")
+    found = materialize(pages.altered_pages(Catalog.load(spark, tables_dir), Catalog.load_current(spark, store), rewritten), "altered-pages")
+    documents = found.where("change <> 'gone'").select(*pages.KEY, "content")
+    documents.write.mode("errorifexists").partitionBy("kind").parquet(fresh_dir(spark, "pages"))
+    return found.drop("content")
