@@ -1,23 +1,26 @@
 """Related articles: for each published article, the five others sharing most live tags.
 
-Emitting every pair of articles that share a tag is quadratic in the size of a popular tag, so
-candidates come from tag *subsets* instead. Every article emits each non-empty subset of its live
-tag set as a key, and each key keeps only its ``top + 1`` smallest article ids (a group limit
-that Spark applies partially before the shuffle). If ``b`` is among ``a``'s top ``top`` with
-shared set ``I``, every article in key ``I`` with a smaller id than ``b`` shares at least ``|I|``
-tags with ``a`` and so ranks ahead of ``b``; hence ``b`` is among the ``top + 1`` smallest ids of
-``I`` (counting ``a`` itself) and is found. The result is exact.
-
-Articles with more than ``max_subset_tags`` live tags would emit too many subsets; pairs that
-involve such an article are counted directly over their shared tags instead, which is also exact.
+Emitting every pair of articles that share a tag is quadratic in the size of a popular tag, so articles meet under
+sets of tags instead, and each set offers only its ``top + 1`` smallest article ids. If ``b`` is among ``a``'s top
+``top`` and they share the tags ``I``, every article with all of ``I`` and a smaller id than ``b`` shares as many tags
+with ``a`` and ranks ahead of ``b``. So ``b`` is among the ``top + 1`` smallest ids of ``I`` (counting ``a`` itself).
+
+What two articles share is always a *closed* set: no further tag is on all articles that have its tags. So
+only closed sets are needed, and articles that share twenty tags meet under one set, not under a million. Closed sets
+are grown tag by tag: a set and one more tag lead to all tags that their articles have in common. Each closed set
+is reached in one way only: with a further tag that is larger than the one added last, and such that no smaller
+tag joins. A set with ``top + 1`` articles or fewer offers them all, so it isn't grown any further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.operators.views import published_ids
+from contentlake.session import materialize
 from contentlake.sources.tables import Catalog
 
 
@@ -33,50 +36,48 @@ def _tag_sets(cat: Catalog) -> DataFrame:
     return links.groupBy("id").agg(F.array_sort(F.collect_set("tag_id")).alias("tags"))
 
 
-def _subsets(tags_col: str):
-    """All non-empty subsets of a sorted array column, each as a sorted array (bit masks 1..2^n-1)."""
-    return F.expr(
-        f"transform(sequence(1, (1 << size({tags_col})) - 1), m -> filter({tags_col}, (x, i) -> ((m >> i) & 1) = 1))"
-    )
+def _grown(members: DataFrame) -> DataFrame:
+    """``key, last, id, tags, size``: the articles of all closed sets that one more tag leads to.
 
+    ``members`` has the same columns for the sets to grow; ``last`` is the tag added last, and ``size`` counts a set's articles.
+    """
+    added = F.filter("tags", lambda tag: (tag > F.col("last")) & ~F.array_contains("key", tag))
+    grown = members.select("key", "id", "tags", F.explode(added).alias("tag"))
+    held = grown.select("key", "tag", F.explode("tags").alias("other")).groupBy("key", "tag", "other").agg(F.count(F.lit(1)).alias("n"))
+    sizes = held.where(F.col("other") == F.col("tag")).select("key", "tag", F.col("n").alias("size"))
+    common = held.join(sizes, ["key", "tag"]).where(F.col("n") == F.col("size")).groupBy("key", "tag", "size").agg(F.array_sort(F.collect_list("other")).alias("closed"))
+
+    def smaller(tags: str) -> Column:
+        return F.filter(tags, lambda tag: tag < F.col("tag"))
+
+    first_way = common.where(smaller("closed") == smaller("key"))
+    return grown.join(first_way, ["key", "tag"]).select(F.col("closed").alias("key"), F.col("tag").alias("last"), "id", "tags", "size")
+
+
+def shared_sets(sets: DataFrame, top: int) -> DataFrame:
+    """``key, id``: the articles of every closed set of tags that has to be looked at."""
+    members = sets.select(F.array().cast("array<int>").alias("key"), F.lit(-1).alias("last"), "id", "tags", F.lit(top + 2).cast("long").alias("size"))
+    found = []
+    while True:
+        members = materialize(_grown(members.where(F.col("size") > top + 1)), "shared-tags")
+        if members.isEmpty():
+            break
+        found.append(members.select("key", "id"))
+    return reduce(DataFrame.unionByName, found) if found else members.select("key", "id")
 
-def related_topics(cat: Catalog, top: int = 5, max_subset_tags: int = 8) -> DataFrame:
-    """``id, rank, related_id, shared``: up to ``top`` rows per article, most shared tags first."""
-    sets = _tag_sets(cat)
-    narrow = sets.where(F.size("tags") <= max_subset_tags)
-    wide = sets.where(F.size("tags") > max_subset_tags)
 
-    keyed = narrow.select("id", F.explode(_subsets("tags")).alias("key"))
+def related_topics(cat: Catalog, top: int = 5) -> DataFrame:
+    """``id, rank, related_id, shared``: up to ``top`` rows per article, most shared tags first."""
+    sets = materialize(_tag_sets(cat), "tag-sets")
+    keyed = shared_sets(sets, top)
     by_key = Window.partitionBy("key").orderBy("id")
-    smallest = keyed.withColumn("_r", F.row_number().over(by_key)).where(F.col("_r") <= top + 1).select(
-        "key", F.col("id").alias("related_id")
-    )
-    from_subsets = keyed.join(smallest, "key", "inner").where(F.col("id") != F.col("related_id")).select(
-        "id", "related_id"
-    ).distinct()
+    smallest = keyed.withColumn("_r", F.row_number().over(by_key)).where(F.col("_r") <= top + 1).select("key", F.col("id").alias("related_id"))
+    candidates = keyed.join(smallest, "key").where(F.col("id") != F.col("related_id")).select("id", "related_id").distinct()
     a_tags = sets.select("id", F.col("tags").alias("_ta"))
     b_tags = sets.select(F.col("id").alias("related_id"), F.col("tags").alias("_tb"))
-    narrow_pairs = (
-        from_subsets.join(a_tags, "id", "inner")
-        .join(b_tags, "related_id", "inner")
-        .select("id", "related_id", F.size(F.array_intersect("_ta", "_tb")).cast("long").alias("shared"))
+    pairs = candidates.join(a_tags, "id").join(b_tags, "related_id").select(
+        "id", "related_id", F.size(F.array_intersect("_ta", "_tb")).cast("long").alias("shared")
     )
-
-    # Pairs with a wide article on either side: count shared tags over the tag join.
-    members = sets.select("id", F.explode("tags").alias("tag_id"))
-    wide_members = wide.select("id", F.explode("tags").alias("tag_id"))
-    wide_first = wide_members.join(members.withColumnRenamed("id", "related_id"), "tag_id", "inner")
-    wide_second = members.join(wide_members.withColumnRenamed("id", "related_id"), "tag_id", "inner")
-    wide_pairs = (
-        wide_first.unionByName(wide_second)
-        .where(F.col("id") != F.col("related_id"))
-        .select("id", "related_id", "tag_id")
-        .distinct()
-        .groupBy("id", "related_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-
-    pairs = narrow_pairs.unionByName(wide_pairs).dropDuplicates(["id", "related_id"])
     w = Window.partitionBy("id").orderBy(F.col("shared").desc(), F.col("related_id").asc())
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select(
         "id", "rank", "related_id", "shared"

@@ -117,7 +117,18 @@ def test_view_quantiles_within_rank_error(spark):
 def test_related_topics_equal_all_pairs(spark):
     cat = Catalog.load(spark, data_dir("sf0.01"))
     assert sorted(related.related_topics(cat).collect()) == sorted(related.related_topics_by_pairs(cat).collect())
-    assert sorted(related.related_topics(cat, max_subset_tags=1).collect()) == sorted(related.related_topics_by_pairs(cat).collect())
+
+
+def test_articles_with_many_tags_meet_under_few_sets(spark):
+    # Tag 0 is on every article; a third share 20 more, and some of those have a tag of their own.
+    tags = {i: {0} | (set(range(1, 21)) if i % 3 == 0 else {21 + i % 7}) | ({40 + i} if i % 6 == 0 else set()) for i in range(300)}
+    cat = catalog(
+        spark, subject=[(1, "s", "s", "", False)], topic=[topic_row(i) for i in tags], topic_content=[(i, "", "") for i in tags],
+        tag=[(t, f"t{t}", False) for t in range(400)], topic_tag=[(i, t, False) for i, own in tags.items() for t in own],
+    )
+    assert sorted(related.related_topics(cat).collect()) == sorted(related.related_topics_by_pairs(cat).collect())
+    shared = related.shared_sets(related._tag_sets(cat), top=5)
+    assert shared.count() < 4 * len(tags) and shared.select("key").distinct().count() < 2 + 7 + 50 + 1
 
 
 def test_snapshot_round_trip(spark):
