@@ -33,7 +33,7 @@ from contentlake.session import materialize
 
 MAX_BROADCAST_GRAMS = 1_000_000
 #: The price of the shorter context, and how often other documents must hold a pair.
-BACKOFF, MIN_COUNT = 0.4, 3
+BACKOFF, MIN_COUNT = 0.4, 1
 
 #: Keys that no word has: the number of all words, the start of a text, and rows without a key.
 _ALL, _START, _NONE = 0, 1, 2

@@ -254,7 +254,7 @@ def test_language_scores_equal_a_plain_model(spark, monkeypatch, most_broadcast)
         own = Counter(zip(text, text[1:]))
         others = {pair: pairs[pair] - own[pair] for pair in own}
         return sum(
-            n * math.log(others[pair] / words[pair[0]] if others[pair] >= 3 else 0.4 * words[pair[1]] / total) for pair, n in own.items()
+            n * math.log(others[pair] / words[pair[0]] if others[pair] >= 1 else 0.4 * words[pair[1]] / total) for pair, n in own.items()
         )
 
     scores = {r.doc_id: (r.n_words, r.log_score) for r in lm_score.score(docs).collect()}
@@ -271,6 +271,15 @@ def test_language_scores_see_the_order_of_words(spark):
     assert means[9] < means[0] - 2
 
 
+def test_a_text_that_occurs_twice_scores_higher(spark):
+    pick = random.Random(7)
+    texts = [" ".join(f"w{pick.randrange(400)}" for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:10]])), "doc_id long, text string")
+    means = {r.doc_id: r.mean_score for r in lm_score.score(docs).collect()}
+    twice = {*range(10), *range(60, 70)}
+    assert min(means[i] for i in twice) > max(means[i] for i in means if i not in twice) + 1
+
+
 def test_language_scores_of_odd_rows(odd_docs, no_docs):
     assert lm_score.score(odd_docs).count() == odd_docs.count()
     assert lm_score.score(no_docs).count() == 0
