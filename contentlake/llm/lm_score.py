@@ -8,9 +8,10 @@ random strings, markup and real words in senseless order score low.
 Words and pairs are counted under 64-bit keys: 32 bits of hash for a word, those of both words for a
 pair. Each task sums its own counts before they are shuffled. A score is the backed-off score of all
 words plus a correction for each pair that is common enough, so keys that are too rare to matter leave
-the table. The most common keys, up to ``MAX_BROADCAST_GRAMS``, are looked up where the text is read,
-so that they don't gather in a task. The others are joined by hash; a bitmap of them holds back most
-of the keys that the table lacks.
+the table. Keys with a fixed share of all words (``COMMON_ONE_IN``) are looked up where the text is
+read, so that they don't gather in a task; a share bounds their number, and the part of the text that
+they make up is the same for a corpus of any size. The others are joined by hash; a bitmap of them
+holds back most of the keys that the table lacks.
 
 Defined cases: words are lower-cased and end at ASCII blanks; Chinese and Japanese characters are
 words of their own; null and empty texts have no words, a total of zero and no mean; repeated rows are
@@ -31,7 +32,8 @@ from pyspark.sql.types import StructType
 from contentlake.llm.batches import text_blocks
 from contentlake.session import materialize
 
-MAX_BROADCAST_GRAMS = 1_000_000
+#: A key is common if one word in so many has it. No corpus has more than that many common words, or pairs.
+COMMON_ONE_IN = 1_000_000
 #: The price of the shorter context, and how often other documents must hold a pair.
 BACKOFF, MIN_COUNT = 0.4, 1
 
@@ -110,17 +112,10 @@ def gram_table(docs: DataFrame, text_col: str = "text", backoff: float = BACKOFF
     return materialize(pairs.unionByName(alone), "gram-weights"), total
 
 
-def _common(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The most common keys, ``MAX_BROADCAST_GRAMS`` at most, and the others."""
-    count = F.coalesce("count", F.round(F.exp("weight")).cast("long"))
-    size = F.floor(F.log2(count) * 8)  # classes of counts, so that few are collected
-    least, n = 1 << 20, 0
-    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
-        n += row[1]
-        if n > MAX_BROADCAST_GRAMS:
-            break
-        least = row[0]
-    return table.where(size >= least), table.where(size < least)
+def _common(table: DataFrame, total: int) -> tuple[DataFrame, DataFrame]:
+    """The keys that one word in ``COMMON_ONE_IN`` or more has, and the others."""
+    is_common = F.coalesce("count", F.round(F.exp("weight"))) >= total / COMMON_ONE_IN
+    return table.where(is_common), table.where(~is_common)
 
 
 def _bitmap(grams: DataFrame) -> np.ndarray:
@@ -146,7 +141,7 @@ def score(
 ) -> DataFrame:
     """(doc_id, n_words, log_score, mean_score) for every row, in natural logarithms."""
     table, total = gram_table(docs, text_col, backoff, min_count)
-    common, others = _common(table)
+    common, others = _common(table, total)
     known = common.select("gram", F.coalesce("count", F.lit(0)).alias("count"), "weight").orderBy("gram").toArrow()
     grams, counts, weights = (known[name].to_numpy() for name in known.column_names)
     bitmap = _bitmap(others)

@@ -238,10 +238,10 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 5, 1000])
-def test_language_scores_equal_a_plain_model(spark, monkeypatch, most_broadcast):
+@pytest.mark.parametrize("one_in", [1, 8, 1000])
+def test_language_scores_equal_a_plain_model(spark, monkeypatch, one_in):
     """Keys are looked up in place, joined by hash, or both."""
-    monkeypatch.setattr(lm_score, "MAX_BROADCAST_GRAMS", most_broadcast)
+    monkeypatch.setattr(lm_score, "COMMON_ONE_IN", one_in)
     texts = ["the cat sat on the mat", "The cat sat\non the hat", "the dog sat  on the mat ", "the cat sat on the cat", "the cat the cat", "", None, "zq\U0001F642 猫猫"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     split = [["<s>", *(text or "").lower().replace("猫", " 猫 ").split()] for text in texts]
