@@ -2,7 +2,7 @@
 
 Pages of one host share a template. Every page's tree of blocks is aligned with a few reference pages of
 its host, a typical one and others chosen by hash, by simple tree matching: two nodes match if their tags agree, and their children are paired
-in order so that most nodes match. Blocks whose text equals the matched one in most of the host's
+in order so that most nodes match. Equal parts are paired first, so that long pages align fast. Blocks whose text equals the matched one in most of the host's
 pages are template; slots whose text varies hold content. Pages with the same longest text of
 their own count once, and so do those that share over half of their text with the same reference page, so that
 copies and versions of an article don't pass for template. Elements that never hold an article (menus, forms, scripts) and those
@@ -23,8 +23,12 @@ empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -155,30 +159,105 @@ def _n_chars(node: Node) -> int:
     return 0 if node.excluded else len(node.text) + sum(map(_n_chars, node.children))
 
 
+class Shared(NamedTuple):
+    """A node as far as it leads to texts that both pages hold."""
+
+    key: int  # equal for equal tags and texts
+    weight: int  # the score of the node against an equal one
+    node: Node
+    children: list[Shared]
+
+
+def _shared(node: Node, texts: set[str]) -> Shared | None:
+    if node.tag == "#text":
+        return Shared(hash(node.text), 2, node, []) if node.text in texts else None
+    children = [child for child in (_shared(child, texts) for child in node.children) if child]
+    if not children:
+        return None
+    return Shared(hash((node.tag, *(c.key for c in children))), 1 + sum(c.weight for c in children), node, children)
+
+
+def _texts(node: Node | Shared) -> Iterator[Node]:
+    """The runs of text below a node, in page order."""
+    if not node.children:
+        yield getattr(node, "node", node)
+    for child in node.children:
+        yield from _texts(child)
+
+
 def align(page: Node, reference: Node) -> list[tuple[Node, Node]]:
-    """Pairs of matching texts of two trees with the same root tag, by simple tree matching."""
-    return _match(page, reference)[1]
+    """Pairs of matching texts of two trees with the same root tag, by simple tree matching.
+
+    Texts that only one page holds are content wherever they stand, so they are left out first.
+    """
+    texts = {node.text for node in _texts(page)} & {node.text for node in _texts(reference)} - {""}
+    a, b = _shared(page, texts), _shared(reference, texts)
+    return _match(a, b)[1] if a and b else []
 
 
-def _match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
+def _match(a: Shared, b: Shared) -> tuple[int, list[tuple[Node, Node]]]:
     """The number of matching nodes below and with two nodes of one tag; equal texts count double."""
-    if a.tag == "#text":
-        return 1 + (a.text == b.text), [(a, b)]
-    if not a.children or not b.children:
-        return 1, []
-    best = [[(0, None)] * (len(b.children) + 1)]
-    for x in a.children:
+    if a.key == b.key:
+        return a.weight, list(zip(_texts(a), _texts(b)))
+    if a.node.tag == "#text":
+        return 1, [(a.node, b.node)]
+    score, pairs = _match_lists(a.children, b.children)
+    return 1 + score, pairs
+
+
+def _match_lists(xs: list[Shared], ys: list[Shared]) -> tuple[int, list[tuple[Node, Node]]]:
+    """Pairs two lists of children in order: equal ones first, then what lies between them."""
+    if not xs or not ys:
+        return 0, []
+    equal = _equal_places(xs, ys)
+    if not equal:
+        return _match_best(xs, ys)
+    score, pairs, i, j = 0, [], 0, 0
+    for x, y in [*equal, (len(xs), len(ys))]:
+        found = [_match_lists(xs[i:x], ys[j:y])]
+        if x < len(xs):
+            found.append(_match(xs[x], ys[y]))
+        for more, matched in found:
+            score += more
+            pairs += matched
+        i, j = x + 1, y + 1
+    return score, pairs
+
+
+def _equal_places(xs: list[Shared], ys: list[Shared]) -> list[tuple[int, int]]:
+    """Places of equal children, increasing in both lists: of each kind, the first goes with the first, and so on."""
+    places = defaultdict(list)
+    for j in range(len(ys) - 1, -1, -1):
+        places[ys[j].key].append(j)
+    lasts, ends, steps = [], [], []  # the least end of a run of each length, and the step that it ends with
+    for i, x in enumerate(xs):
+        if places.get(x.key):
+            j = places[x.key].pop()
+            length = bisect_left(lasts, j)
+            lasts[length:length + 1], ends[length:length + 1] = [j], [len(steps)]
+            steps.append((i, j, ends[length - 1] if length else None))
+    run, at = [], ends[-1] if ends else None
+    while at is not None:
+        i, j, at = steps[at]
+        run.append((i, j))
+    return run[::-1]
+
+
+def _match_best(xs: list[Shared], ys: list[Shared]) -> tuple[int, list[tuple[Node, Node]]]:
+    """Pairs two lists without equal children in order, so that most nodes match."""
+    best = [[(0, None)] * (len(ys) + 1)]
+    for x in xs:
         above, row = best[-1], [(0, None)]
-        for j, y in enumerate(b.children):
+        for j, y in enumerate(ys):
             choice = max((above[j + 1][0], 1), (row[j][0], 2))
             step = None
-            if x.tag == y.tag:
+            if x.node.tag == y.node.tag:
                 score, pairs = _match(x, y)
                 if above[j][0] + score >= choice[0]:
                     choice, step = (above[j][0] + score, 3), pairs
             row.append((choice[0], step if choice[1] == 3 else choice[1]))
         best.append(row)
-    matched, i, j = [], len(a.children), len(b.children)
+    matched, i, j = [], len(xs), len(ys)
     while i and j:
         step = best[i][j][1]
         if step == 1:
@@ -188,7 +267,7 @@ def _match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             matched.append(step)
             i, j = i - 1, j - 1
-    return 1 + best[-1][-1][0], [pair for pairs in reversed(matched) for pair in pairs]
+    return best[-1][-1][0], [pair for pairs in reversed(matched) for pair in pairs]
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

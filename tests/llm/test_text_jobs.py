@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,26 @@ def test_html_extraction_learns_templates(spark):
     assert (texts[11], texts[12], texts[13]) == ("", "", "cut off")
 
 
+def test_long_pages_align_fast():
+    """Two articles of 5,000 paragraphs each under one template, and two versions of one of them."""
+    def page(texts):
+        return html_extract.blocks(f"<div>Menu</div>{''.join(f'<p>{text}</p>' for text in texts)}<div>Imprint</div>")[0]
+
+    first = [f"first {k}" for k in range(5000)]
+    pages = page(first), page(f"second {k}" for k in range(5000)), page(["new", *first[:2500], "new", *first[2501:]])
+    start = time.monotonic()
+    assert [a.text for a, b in html_extract.align(pages[0], pages[1]) if a.text == b.text] == ["Menu", "Imprint"]
+    versions = [a.text for a, b in html_extract.align(pages[0], pages[2]) if a.text == b.text]
+    assert versions == ["Menu", *first[:2500], *first[2501:], "Imprint"]
+    assert time.monotonic() - start < 2
+
+
+def test_moved_and_repeated_blocks_align_in_order():
+    a, b = (html_extract.blocks("".join(f"<p>{text}</p>" for text in texts))[0] for texts in ("xabcxdx", "abxcdxxy"))
+    assert "".join(x.text for x, y in html_extract.align(a, b) if x.text == y.text) == "abcdx"
+    assert html_extract.align(a, html_extract.blocks("")[0]) == []
+
+
 def test_a_stub_does_not_hide_the_template(spark):
     page = "<html><body><div>Welcome to this site</div><h1>T{0}</h1><p>A text of its own about {0} things</p></body></html>"
     rows = [(i, "http://a.org/x", page.format(i)) for i in range(9)] + [(9, "http://a.org/", "<html><body></body></html>")]
