@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
+import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -46,6 +49,25 @@ def test_repeated_lines_stay_in_the_largest_document(spark):
     }
 
 
+def test_line_dedup_equals_brute_force(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    lines = {r.doc_id: (r.text or "").split("\n") for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+
+    def key(line):
+        return re.sub("[A-Z]", lambda letter: letter[0].lower(), line.strip(" \t\n\v\f\r"))
+
+    holders = defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[key(line)].add(doc_id)
+    expected = {}
+    for doc_id, own in lines.items():
+        kept = [x for x in own if len(key(x)) < 20 or len(holders[key(x)]) < 3 or doc_id == max(holders[key(x)])]
+        expected[doc_id] = (len(own), len(own) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in queries.dedup_lines(spark, tables).collect()} == expected
+    assert any(dropped for _, dropped, _ in expected.values())
+
+
 def test_keep_bitmaps_count_runs(spark):
     docs = spark.createDataFrame([(i, f"x\n{LONG_LINE}\n{LONG_LINE}\ny\n{LONG_LINE}\nz") for i in (1, 2, 3)], "doc_id long, text string")
     runs = {r.doc_id: r.keep_runs for r in line_dedup.keep_bitmaps(docs).collect()}
@@ -221,6 +243,14 @@ def test_chats_of_odd_rows(spark):
     assert read == {1: (2, "user\n\nassistant\nb\n", "b"), 2: (2, "\nx\n\nx\n", ""), None: (1, "user\n\n", "")}
 
 
+@pytest.mark.parametrize("text", ["", " \t ", "One", "one two THREE", "a b c d", "É b\vc  d e\u00a0f " * 9, "x y z w v " * 40 + "end"])
+def test_fingerprints_equal_a_plain_count_of_bits(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+    shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    assert simhash.fingerprint(text) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_simhash_groups_equal_brute_force():
     pick = np.random.default_rng(3)
     prints = pick.integers(0, 2**63, 300, dtype=np.uint64)
