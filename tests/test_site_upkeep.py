@@ -115,6 +115,18 @@ def test_content_search_ranks_like_the_formula(spark):
         assert [r.id for r in rows] == (best or [None]) and rows[0].matches == len(scores) and rows[0].rank == (1 if best else 0)
 
 
+def test_words_are_counted_within_each_article(site, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().toString()
+        return df
+
+    monkeypatch.setattr(word_index, "materialize", noted)
+    word_index.word_index(site)
+    assert "Aggregate" not in plans["word-counts"]
+
+
 def test_tags_are_suggested_wherever_their_names_stand_alone(site):
     def word_character(letter: str) -> bool:
         return letter != "" and not is_han(letter) and (letter.isalpha() or letter.isdigit())
