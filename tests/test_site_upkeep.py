@@ -115,6 +115,28 @@ def test_content_search_ranks_like_the_formula(spark):
         assert [r.id for r in rows] == (best or [None]) and rows[0].matches == len(scores) and rows[0].rank == (1 if best else 0)
 
 
+def test_searches_for_frequent_words_join_no_more_rows_than_the_index_has(spark, monkeypatch):
+    written = []
+
+    def counted(df, label):
+        written.append(df.count())
+        return df.localCheckpoint()
+
+    n, words = 40, ["red", "green", "blue"]
+    topics = [topic_row(i, title=f"{' '.join(words)}{' red' * (i % 7)}") for i in range(1, n + 1)]
+    cat = catalog(spark, subject=[(1, "S", "s", "", False)], topic=topics, topic_content=[(i, "", "") for i in range(1, n + 1)])
+    index = word_index.word_index(cat).localCheckpoint()
+    keywords = ["red", "RED", "green", "blue", "red green", "green red", "blue red", "green blue", "red green blue"]
+    log = table(spark, "search_requests", [(i, None, "topic", keyword, None, None) for i, keyword in enumerate(keywords)])
+    monkeypatch.setattr(word_index, "materialize", counted)
+    whole = sorted(map(tuple, word_index.content_search(cat, index, log, size=5).collect()))
+    assert max(written) <= index.count() and len(whole) == 5 * len(keywords) and {row[-1] for row in whole} == {n}
+    assert [row[2] for row in whole if row[0] == "red"] == [6, 13, 20, 27, 34]
+    monkeypatch.setattr(word_index, "BLOCK_ARTICLES", 7)
+    in_blocks = sorted(map(tuple, word_index.content_search(cat, index, log, size=5).collect()))
+    assert [row[:4] + row[5:] for row in in_blocks] == [row[:4] + row[5:] for row in whole]
+
+
 def test_words_are_counted_within_each_article(site, monkeypatch):
     plans = {}
 
