@@ -10,6 +10,8 @@ only closed sets are needed, and articles that share twenty tags meet under one
 are grown tag by tag: a set and one more tag lead to all tags that their articles have in common. Each closed set
 is reached in one way only: with a further tag that is larger than the one added last, and such that no smaller
 tag joins. A set with ``top + 1`` articles or fewer offers them all, so it isn't grown any further.
+
+Both sides of these joins grow with the articles, so they are merged and never broadcast, which would collect one side.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def _tag_sets(cat: Catalog) -> DataFrame:
         cat.topic_tag.where(~F.col("is_del"))
         .select(F.col("topic_id").alias("id"), "tag_id")
         .join(live_tags, "tag_id", "left_semi")
-        .join(published_ids(cat).select("id"), "id", "left_semi")
+        .join(published_ids(cat).select("id").hint("merge"), "id", "left_semi")
     )
     return links.groupBy("id").agg(F.array_sort(F.collect_set("tag_id")).alias("tags"))
 
@@ -45,13 +47,13 @@ def _grown(members: DataFrame) -> DataFrame:
     grown = members.select("key", "id", "tags", F.explode(added).alias("tag"))
     held = grown.select("key", "tag", F.explode("tags").alias("other")).groupBy("key", "tag", "other").agg(F.count(F.lit(1)).alias("n"))
     sizes = held.where(F.col("other") == F.col("tag")).select("key", "tag", F.col("n").alias("size"))
-    common = held.join(sizes, ["key", "tag"]).where(F.col("n") == F.col("size")).groupBy("key", "tag", "size").agg(F.array_sort(F.collect_list("other")).alias("closed"))
+    common = held.join(sizes.hint("merge"), ["key", "tag"]).where(F.col("n") == F.col("size")).groupBy("key", "tag", "size").agg(F.array_sort(F.collect_list("other")).alias("closed"))
 
     def smaller(tags: str) -> Column:
         return F.filter(tags, lambda tag: tag < F.col("tag"))
 
     first_way = common.where(smaller("closed") == smaller("key"))
-    return grown.join(first_way, ["key", "tag"]).select(F.col("closed").alias("key"), F.col("tag").alias("last"), "id", "tags", "size")
+    return grown.join(first_way.hint("merge"), ["key", "tag"]).select(F.col("closed").alias("key"), F.col("tag").alias("last"), "id", "tags", "size")
 
 
 def shared_sets(sets: DataFrame, top: int) -> DataFrame:
@@ -72,10 +74,10 @@ def related_topics(cat: Catalog, top: int = 5) -> DataFrame:
     keyed = shared_sets(sets, top)
     by_key = Window.partitionBy("key").orderBy("id")
     smallest = keyed.withColumn("_r", F.row_number().over(by_key)).where(F.col("_r") <= top + 1).select("key", F.col("id").alias("related_id"))
-    candidates = keyed.join(smallest, "key").where(F.col("id") != F.col("related_id")).select("id", "related_id").distinct()
+    candidates = keyed.join(smallest.hint("merge"), "key").where(F.col("id") != F.col("related_id")).select("id", "related_id").distinct()
     a_tags = sets.select("id", F.col("tags").alias("_ta"))
     b_tags = sets.select(F.col("id").alias("related_id"), F.col("tags").alias("_tb"))
-    pairs = candidates.join(a_tags, "id").join(b_tags, "related_id").select(
+    pairs = candidates.join(a_tags.hint("merge"), "id").join(b_tags.hint("merge"), "related_id").select(
         "id", "related_id", F.size(F.array_intersect("_ta", "_tb")).cast("long").alias("shared")
     )
     w = Window.partitionBy("id").orderBy(F.col("shared").desc(), F.col("related_id").asc())

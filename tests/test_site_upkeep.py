@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from contentlake.operators import redirects, tag_merge, tag_suggestions, word_index
+from contentlake.operators import redirects, related, tag_merge, tag_suggestions, word_index
 from contentlake.plans import catalog as catalog_jobs
 from contentlake.plans import changes
 from contentlake.sources import backup
@@ -149,6 +149,20 @@ def test_words_are_counted_within_each_article(site, monkeypatch):
     assert "Aggregate" not in plans["word-counts"]
 
 
+def test_related_articles_broadcast_nothing_that_grows(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(related, "materialize", noted)
+    sets = spark.createDataFrame([(i, [1, 2] if i % 2 else [1]) for i in range(20)], "id long, tags array<int>")
+    monkeypatch.setattr(related, "_tag_sets", lambda cat: sets)
+    noted(related.related_topics(None), "result")
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_tags_are_suggested_wherever_their_names_stand_alone(site):
     def word_character(letter: str) -> bool:
         return letter != "" and not is_han(letter) and (letter.isalpha() or letter.isdigit())
