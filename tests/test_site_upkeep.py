@@ -8,6 +8,7 @@ import unicodedata
 from collections import Counter
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from contentlake.operators import redirects, related, tag_merge, tag_suggestions, word_index
@@ -186,6 +187,16 @@ def test_tags_are_suggested_wherever_their_names_stand_alone(site):
     assert {(r.id, r.tag_id): (r.in_title, r.in_body) for r in tag_suggestions.tag_suggestions(site).collect()} == expected
 
 
+def test_names_that_share_a_word_are_looked_up_together():
+    """However many tags begin with one word, each of its places is compared once per length of name."""
+    listed = [f"run-{i}" for i in range(1000)] + ["in run", "库存 run", "run-1库存"]
+    kinds = [re.sub("[a-z0-9]", "a", re.sub("[库存]", "一", name)) for name in listed]
+    names = tag_suggestions._Names(pa.table({"tag_id": range(len(listed)), "folded": listed, "kinds": kinds}))
+    assert len(names.shapes["run"]) == 4
+    text = "run-12 in run, run-123 run-7"
+    assert names.places(text, re.sub("[a-z0-9]", "a", text)) == {"run-12": 1, "run-7": 1, "run-123": 1, "in run": 1}
+
+
 def test_alike_tags_are_merged_once(spark):
     names = {1: "Sql", 2: " sql　", 3: "SQL", 4: "my sql", 5: "my  sql", 6: "ΣΑΣ", 7: "σας", 8: "sQl"}
     tag = table(spark, "tag", [(i, name, i == 1) for i, name in names.items()])
