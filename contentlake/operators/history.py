@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions.time import utc_day
-from contentlake.operators.views import topic_tag_arrays
 from contentlake.sources.tables import Catalog
 
 FIELDS = ("title", "subject_id", "slug", "summary", "author", "src", "md", "tag_names")
 
 
-def article_states(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """``id``, all fields that make up a version, and ``is_del``; for the articles in ``ids`` alone, if given.
+def article_states(cat: Catalog, by: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, all fields that make up a version, and ``is_del``.
 
-    ``tag_names`` lists the live tags by name.
+    ``tag_names`` lists the live tags by name. With ``by``, the tables of articles hold several states of each, told
+    apart by these columns.
     """
-    topic, content, links = cat.topic, cat.topic_content.withColumnRenamed("topic_id", "id"), cat.topic_tag
-    if ids is not None:
-        topic, content = (df.join(ids, "id", "left_semi") for df in (topic, content))
-        links = links.join(ids.withColumnRenamed("id", "topic_id"), "topic_id", "left_semi")
-    tags = topic_tag_arrays(links, cat.tag).select(F.col("topic_id").alias("id"), F.array_sort("tag_names").alias("tag_names"))
-    return topic.join(content.select("id", "md"), "id", "left").join(tags, "id", "left").select("id", *FIELDS, "is_del")
+    keys = ["id", *by]
+    live_tags = cat.tag.where(~F.col("is_del")).select(F.col("id").alias("tag_id"), "name")
+    links = cat.topic_tag.where(~F.col("is_del")).withColumnRenamed("topic_id", "id").join(live_tags, "tag_id")
+    names = links.groupBy(*keys).agg(F.collect_set(F.struct("tag_id", "name")).alias("_tags"))
+    tags = names.select(*keys, F.array_sort(F.col("_tags")["name"]).alias("tag_names"))
+    content = cat.topic_content.withColumnRenamed("topic_id", "id").select(*keys, "md")
+    return cat.topic.join(content, keys, "left").join(tags, keys, "left").select(*keys, *FIELDS, "is_del")
 
 
 def article_versions(states: DataFrame) -> DataFrame:
@@ -39,6 +40,12 @@ def article_versions(states: DataFrame) -> DataFrame:
     )
 
 
+def only_versions(states: DataFrame) -> DataFrame:
+    """:func:`article_versions` of articles that no day rewrote: what they were at first is all there is."""
+    never = F.lit(None).cast("date")
+    return states.select("id", F.lit(1).alias("version"), never.alias("from_day"), never.alias("to_day"), *FIELDS, "is_del")
+
+
 def version_views(versions: DataFrame, subject: DataFrame, view_events: DataFrame) -> DataFrame:
     """``id, version, views`` of the versions that were viewed.
 

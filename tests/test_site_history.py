@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from contentlake.operators import history, pages, purge, views
+from contentlake.plans import nightly
+from contentlake.sources.schemas import SCHEMAS
 from contentlake.sources.tables import Catalog, read_table
 
 from .builders import at, catalog, table, topic_row
@@ -79,3 +81,33 @@ def test_every_list_has_the_pages_that_its_rows_fill(spark):
     expected = {r.ref_id: -(-r["count"] // 30) for r in published}
     live = {r.id for r in read_table(spark, data_dir("sf0.01"), "subject").where("not is_del").collect()}
     assert {r.ref_id: r["count"] for r in built.where("kind = 'subject'").collect()} == {i: expected.get(i, 1) for i in live}
+
+
+def test_a_replayed_day_writes_only_what_it_changed(spark, tmp_path):
+    site = _site(spark)
+    site.write(str(tmp_path / "site"))
+    request = lambda seq, op, day, id, slug, tags: (seq, op, id, "1", f"title {seq}", slug, "", "", "", f"body {seq}", tags, at(86400 * day))
+    log = [
+        request(1, "create", 0, None, "new", "a,d"), request(2, "update", 0, 1, "moved", "e"), request(3, "create", 1, None, "t-1", ""),
+        request(4, "update", 1, 5, "newer", "d"), request(5, "update", 1, 4, "moved", ""), request(6, "update", 2, 1, "t-1", "a"),
+    ]
+    columns = "seq long, op string, id long, subject_id string, title string, slug string, summary string, src string, author string, md string, tags string, submitted_at timestamp"
+    log = spark.createDataFrame(log, columns).select(*SCHEMAS["topic_changes"].fieldNames())
+    log.write.parquet(str(tmp_path / "site" / "topic_changes.parquet"))
+    outcomes = nightly.change_replay(spark, str(tmp_path / "site"), str(tmp_path / "run")).collect()
+    assert sorted((r.seq, r.status, r.id) for r in outcomes) == [
+        (1, "ok", 5), (2, "ok", 1), (3, "ok", 6), (4, "ok", 5), (5, "exists", 4), (6, "exists", 1),
+    ]
+    days = nightly._replay(spark, str(tmp_path / "site"), str(tmp_path / "run"))
+    assert [sorted(r.id for r in nightly._day_rows(spark, [day], "topic").collect()) for day in days] == [[1, 5], [5, 6], []]
+
+    def held(cat):
+        tags = {r.id: r.name for r in cat.tag.collect()}
+        links = {(r.topic_id, tags[r.tag_id]) for r in cat.topic_tag.collect()}
+        return {r.id: (r.slug, r.md, {tag for id, tag in links if id == r.id}) for r in cat.topic.join(cat.topic_content.withColumnRenamed("topic_id", "id"), "id").collect()}
+
+    kept = {2: ("t-2", "md", {"a"}), 3: ("t-3", "md", set()), 4: ("t-4", "md", {"a", "c"})}
+    first = {1: ("moved", "body 2", {"e"}), 5: ("new", "body 1", {"a", "d"})}
+    assert held(nightly.catalog_after(spark, str(tmp_path / "site"), days[:1])) == kept | first
+    second = {1: first[1], 5: ("newer", "body 4", {"d"}), 6: ("t-1", "body 3", set())}
+    assert held(nightly.catalog_after(spark, str(tmp_path / "site"), days)) == kept | second
