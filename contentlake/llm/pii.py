@@ -10,9 +10,9 @@ number of digits is proposed, and the trees choose among them.
 
 The trees are trained on examples made from base spans in their own surroundings: the span itself
 and a damaged twin count as personal, alone or behind another number. Parts of them do not, nor do dates,
-prices, versions and plain numbers put in their place, or parts of those. Single examples are drawn by hash
-from the distinct texts, ``max_examples`` at most for training and as many for calibration. Texts are read
-once; what is kept of them is spans and numbers.
+prices, versions and plain numbers put in their place, or parts of those. All examples of the distinct texts are
+used, a third of the texts for calibration, unless the caller sets a limit. Texts are read once; what is kept of
+them is spans and numbers.
 
 Defined cases: null texts are empty and hold nothing; fewer examples than ``MIN_EXAMPLES`` for training or
 calibration train no model, and only the base is found; repeated rows give repeated results; an empty table gives an
@@ -35,6 +35,9 @@ from contentlake.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_EXAMPLES = 100
+#: So many examples are one task's share when the trees are trained.
+TASK_EXAMPLES = 50_000
+STEPS = 10_000
 
 Span = tuple[str, int, int]
 
@@ -194,7 +197,7 @@ _SCANNED = (
 
 def find_personal_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    max_examples: int = 20_000, precision: float = 0.9,
+    max_examples: int | None = None, precision: float = 0.9,
 ) -> DataFrame:
     """(doc_id, base, spans) for every row, with spans as structs (kind, start, end) in text order.
 
@@ -226,39 +229,40 @@ def _scored(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("score", vector_to_array("probability")[1])
 
 
-def _draw(scanned: DataFrame, max_examples: int) -> DataFrame:
-    """(label, vector, features, held_out): single examples of distinct texts, drawn by hash.
+def _draw(scanned: DataFrame, max_examples: int | None = None) -> DataFrame:
+    """(label, vector, kind, held_out): all examples of the distinct texts.
 
-    There are ``max_examples`` at most to train with, and as many that are held out.
+    With ``max_examples``, at most so many to train with, and as many that are held out, drawn by hash.
     """
-    sizes = scanned.where(F.size("examples") > 0).groupBy("text_hash").agg(F.max(F.size("examples")).alias("n"))
-    share = min(1.0, 4 * max_examples / (sizes.agg(F.sum("n")).first()[0] or 1))  # some to spare; the limit below is exact
-    single = scanned.select("text_hash", F.posexplode("examples").alias("position", "example")).withColumn("draw", F.xxhash64("text_hash", "position"))
-    drawn = single.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["text_hash", "position"])
-    parts = [drawn.where(part).orderBy("draw").limit(max_examples) for part in (_held_out(F.col("text_hash")), ~_held_out(F.col("text_hash")))]
-    return parts[0].unionByName(parts[1]).select(
-        "example.label", array_to_vector("example.features").alias("vector"), "example.features", _held_out(F.col("text_hash")).alias("held_out")
-    )
+    texts = scanned.where(F.size("examples") > 0).select("text_hash", "examples").dropDuplicates(["text_hash"])
+    examples = texts.select("text_hash", F.posexplode("examples").alias("position", "example"), _held_out(F.col("text_hash")).alias("held_out"))
+    if max_examples is not None:
+        drawn = examples.orderBy(F.xxhash64("text_hash", "position"))
+        examples = drawn.where("held_out").limit(max_examples).unionByName(drawn.where("not held_out").limit(max_examples))
+    kind = F.array_position(F.slice("example.features", 1, len(KINDS)), 1.0) - 1
+    return examples.select("example.label", array_to_vector("example.features").alias("vector"), kind.alias("kind"), "held_out")
+
 
+def _train(scanned: DataFrame, max_examples: int | None, precision: float) -> tuple[GBTClassificationModel, dict[str, float]] | None:
+    """The trees, and per kind the lowest score from which held-out examples are personal often enough.
 
-def _train(scanned: DataFrame, max_examples: int, precision: float) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """The trees, and per kind the lowest score from which held-out examples are personal often enough."""
+    Scores are counted in steps of 1 / ``STEPS``, so that any number of examples gives a small table.
+    """
     examples = materialize(_draw(scanned, max_examples), "personal-examples")
     sizes = dict(examples.groupBy("held_out").count().collect())
     if min(sizes.get(True, 0), sizes.get(False, 0)) < MIN_EXAMPLES:
         return None
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=20, maxDepth=5, seed=1)
-    model = trees.fit(examples.where("not held_out").coalesce(1))
-    held_out = _scored(model, examples.where("held_out")).select("features", "label", "score").collect()
+    model = trees.fit(examples.where("not held_out").coalesce(sizes[False] // TASK_EXAMPLES + 1))
+    step = F.floor(F.col("score") * STEPS).alias("step")
+    counted = _scored(model, examples.where("held_out")).groupBy("kind", step).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()
     thresholds = {}
     for position, kind in enumerate(KINDS):
-        scores = sorted(((row.score, row.label) for row in held_out if row.features[position]), reverse=True)
-        right, best = 0, 2.0  # no score reaches 2
-        for n, (score, label) in enumerate(scores, 1):
-            right += label
-            last_of_equals = n == len(scores) or scores[n][0] < score
-            if last_of_equals and right >= precision * n:
-                best = max(score, 0.5)
+        n, right, best = 0, 0, 2.0  # no score reaches 2
+        for row in sorted((row for row in counted if row.kind == position), key=lambda row: -row.step):
+            n, right = n + row.n, right + row.right
+            if right >= precision * n:
+                best = max(row.step / STEPS, 0.5)
         thresholds[kind] = best
     return model, thresholds
 

@@ -408,6 +408,13 @@ def test_examples_are_limited_exactly(spark):
     assert dict(pii._draw(scanned, 150).groupBy("held_out").count().collect()) == {True: 150, False: 150}
 
 
+def test_all_examples_are_used_without_a_limit(spark):
+    """More examples than a single task takes; the second half of the texts is a copy."""
+    example = F.struct(F.lit(1).alias("label"), F.array(*map(F.lit, [1.0, 0.0, 0.0, 0.0])).alias("features"))
+    scanned = spark.range(10_000).select((F.col("id") % 5000).alias("text_hash"), F.array_repeat(example, 12).alias("examples"))
+    assert sum(row["count"] for row in pii._draw(scanned).groupBy("held_out").count().collect()) == 60_000
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
     found = pii.find_personal_data(odd_docs).collect()
     assert len(found) == odd_docs.count() and not any(r.spans for r in found)
