@@ -111,3 +111,26 @@ def test_a_replayed_day_writes_only_what_it_changed(spark, tmp_path):
     assert held(nightly.catalog_after(spark, str(tmp_path / "site"), days[:1])) == kept | first
     second = {1: first[1], 5: ("newer", "body 4", {"d"}), 6: ("t-1", "body 3", set())}
     assert held(nightly.catalog_after(spark, str(tmp_path / "site"), days)) == kept | second
+
+
+def test_days_that_depend_on_each_other_are_replayed_together(spark, tmp_path, monkeypatch):
+    """Every day asks for the two addresses that article 1 had last: it still holds the later one, and has left the other."""
+    _site(spark).write(str(tmp_path / "site"))
+    log, expected, days = [], [], 12
+    for day in range(days):
+        request = lambda seq, op, id, slug: (seq, op, id, "1", f"title {seq}", slug, "", "", "", "body", f"tag {day}", at(86400 * day))
+        log += [request(3 * day, "create", None, f"s{day - 1}"), request(3 * day + 1, "create", None, f"s{day - 2}"), request(3 * day + 2, "update", 1, f"s{day}")]
+        ids = {0: (5, 6), 1: (None, None)}.get(day, (None, 5 + day))
+        expected += [(3 * day + i, "ok" if id else "exists", id) for i, id in enumerate((*ids, 1))]
+    columns = "seq long, op string, id long, subject_id string, title string, slug string, summary string, src string, author string, md string, tags string, submitted_at timestamp"
+    log = spark.createDataFrame(log, columns).select(*SCHEMAS["topic_changes"].fieldNames())
+    log.write.parquet(str(tmp_path / "site" / "topic_changes.parquet"))
+    batches = []
+    publish = nightly.articles.publish_topics
+    monkeypatch.setattr(nightly.articles, "publish_topics", lambda *args, **options: batches.append(1) or publish(*args, **options))
+    outcomes = nightly.change_replay(spark, str(tmp_path / "site"), str(tmp_path / "run")).collect()
+    assert sorted((r.seq, r.status, r.id) for r in outcomes) == expected
+    assert len(batches) < days / 2
+    replayed = nightly._replay(spark, str(tmp_path / "site"), str(tmp_path / "run"))
+    tags = nightly._day_rows(spark, replayed, "tag").orderBy("id").collect()
+    assert [(r.id, r.name) for r in tags] == [(4 + day, f"tag {day}") for day in range(days)]
